@@ -1,11 +1,15 @@
 """Raw topic records to posts: validity, rejects, parsing and cleaning.
 
 A record is one row of a topic table (msg_id, kafka_partition, kafka_offset,
-arrived_at, value).  Redelivered copies share a msg_id and are identical, so a
-post is one distinct msg_id with a valid payload.  Parsing and cleaning run
-map-side, before the one shuffle that removes copies, so that shuffle carries
-only the columns a job goes on to use (Catalyst prunes the rest through the
-de-duplicating aggregate).
+arrived_at, value).  Redelivered copies share a msg_id and are identical rows,
+so a post is one distinct msg_id with a valid payload.
+
+Copies are removed first, by a hash aggregate over the raw columns a job uses
+(map-side partial aggregation drops copies inside each task before the
+shuffle).  The expensive per-row work, JSON parsing and the seventeen-rule
+cleaner, then runs after that shuffle: once per record rather than once per
+copy, and spread over the shuffle partitions however the input files are laid
+out.  msg_id is unique per record, so no key of that shuffle is hot.
 """
 
 from __future__ import annotations
@@ -20,9 +24,14 @@ REJECT_COLUMNS = ["msg_id", "value", "reason"]
 CLEAN_COLUMNS = ["msg_id", "text", "created_at", "lat", "lon", "hashtags"]
 
 
-def distinct_records(messages: DataFrame, key: str = "msg_id") -> DataFrame:
-    """One row per record id; redelivered copies are identical, so any one is kept."""
-    return messages.dropDuplicates([key])
+def distinct_records(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per msg_id, keeping `columns` (default msg_id and value).
+
+    Copies are identical rows, so a distinct over any of their columns leaves
+    one row per msg_id; unlike dropDuplicates it plans as a hash aggregate.
+    """
+    columns = columns or ["msg_id", "value"]
+    return messages.select(*columns).distinct()
 
 
 def with_validity(messages: DataFrame) -> DataFrame:
@@ -32,20 +41,18 @@ def with_validity(messages: DataFrame) -> DataFrame:
 
 def rejects(messages: DataFrame) -> DataFrame:
     """The reject table: distinct records whose payload is not one JSON object."""
-    bad = messages.where(~P.is_json_object(F.col("value")))
-    return distinct_records(
-        bad.select("msg_id", "value", P.reject_reason(F.col("value")).alias("reason"))
-    )
+    bad = distinct_records(messages).where(~P.is_json_object(F.col("value")))
+    return bad.select("msg_id", "value", P.reject_reason(F.col("value")).alias("reason"))
 
 
 def parsed_fields(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Valid records with raw text, raw created_at and the coordinates array.
+    """Distinct valid records with raw text, raw created_at and the coordinates array.
 
-    Columns: msg_id, *keep, raw_text, raw_created_at, coordinates.  Not yet
-    de-duplicated.
+    Columns: msg_id, *keep, raw_text, raw_created_at, coordinates.
     """
     keep = keep or []
-    valid = messages.where(P.is_json_object(F.col("value")))
+    records = distinct_records(messages, ["msg_id", "value", *keep])
+    valid = records.where(P.is_json_object(F.col("value")))
     parsed = valid.select(
         "msg_id", *keep, P.parse_fields(F.col("value")).alias("_p")
     )
@@ -77,9 +84,9 @@ def clean_posts(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
 
     Columns: msg_id, *keep, text, created_at, lat, lon, hashtags.
     """
-    return distinct_records(clean_fields(parsed_fields(messages, keep), keep))
+    return clean_fields(parsed_fields(messages, keep), keep)
 
 
 def raw_posts(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parsed but uncleaned posts, one per distinct msg_id with a valid payload."""
-    return distinct_records(parsed_fields(messages, keep))
+    return parsed_fields(messages, keep)

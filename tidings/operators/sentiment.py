@@ -46,14 +46,14 @@ def _clamp(x: Column, lo: float, hi: float) -> Column:
     return F.least(F.greatest(x, F.lit(lo)), F.lit(hi))
 
 
-def score_tokens(tokens: Column, lookup: Column) -> Column:
-    """Struct(polarity, subjectivity) of a token array, given a word -> info map."""
-    info = F.transform(tokens, lambda t: F.try_element_at(lookup, t))
-    n = F.size(tokens)
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-
-    def per_token(i: Column) -> Column:
-        cur = F.get(info, i)
+def _token_scores(tokens: Column, info: Column) -> Column:
+    """Per-token (hit, polarity, subjectivity) structs; `tokens` and `info` must be columns.
+
+    Each element looks only at its neighbours (i - 2 to i + 1) by index, so the
+    work per row is linear in its token count.
+    """
+
+    def per_token(cur: Column, i: Column) -> Column:
         nxt = F.get(info, i + 1)
         prv = F.get(info, i - 1)
         is_hit = cur.isNotNull() & ~(cur["is_modifier"] & nxt.isNotNull())
@@ -67,7 +67,11 @@ def score_tokens(tokens: Column, lookup: Column) -> Column:
         subj = _clamp(cur["subjectivity"] * k, 0.0, 1.0)
         return F.struct(is_hit.alias("hit"), pol.alias("p"), subj.alias("s"))
 
-    hits = F.filter(F.transform(idx, per_token), lambda h: h["hit"])
+    return F.filter(F.transform(info, per_token), lambda h: h["hit"])
+
+
+def _mean_scores(hits: Column) -> Column:
+    """Struct(polarity, subjectivity): means over the hits, (0.0, 0.0) without any."""
     m = F.size(hits)
 
     def mean(field: str) -> Column:
@@ -77,6 +81,21 @@ def score_tokens(tokens: Column, lookup: Column) -> Column:
     return F.struct(mean("p").alias("polarity"), mean("s").alias("subjectivity"))
 
 
+def _score_stages(df: DataFrame, text_col: str, lookup: Column) -> DataFrame:
+    """Add `_sentiment` in three projections, so no array is recomputed per reference.
+
+    Catalyst keeps a projection separate when collapsing it would copy a
+    non-trivial expression into several places, so each stage's array is
+    computed once per row and read by attribute afterwards.
+    """
+    staged = df.withColumn("_tokens", sentiment_tokens(F.col(text_col)))
+    staged = staged.withColumn("_info", F.transform("_tokens", lambda t: F.try_element_at(lookup, t)))
+    staged = staged.withColumn("_hits", _token_scores(F.col("_tokens"), F.col("_info")))
+    return staged.withColumn("_sentiment", _mean_scores(F.col("_hits"))).drop(
+        "_tokens", "_info", "_hits"
+    )
+
+
 def lexicon_literal(lexicon: DataFrame) -> Column | None:
     """The lexicon as a literal map column, or None when it is too large to inline."""
     if lexicon.limit(LITERAL_LEXICON_LIMIT + 1).count() > LITERAL_LEXICON_LIMIT:
@@ -134,17 +153,14 @@ def add_sentiment(
     is too large to inline.
     """
     literal = lexicon_literal(lexicon)
-    tokens = sentiment_tokens(F.col(text_col))
     if literal is not None:
-        scored = df.withColumn("_sentiment", score_tokens(tokens, literal))
+        scored = _score_stages(df, text_col, literal)
     else:
         if not id_cols:
             raise ValueError("a large lexicon needs id_cols to regroup token lookups")
-        with_tokens = df.withColumn("_tokens", tokens)
-        joined = _joined_lookup(with_tokens, id_cols, "_tokens", lexicon)
-        scored = joined.withColumn(
-            "_sentiment", score_tokens(F.col("_tokens"), F.col("_lookup"))
-        ).drop("_tokens", "_lookup")
+        with_tokens = df.withColumn("_lex_tokens", sentiment_tokens(F.col(text_col)))
+        joined = _joined_lookup(with_tokens, id_cols, "_lex_tokens", lexicon)
+        scored = _score_stages(joined.drop("_lex_tokens"), text_col, F.col("_lookup")).drop("_lookup")
     return scored.withColumn(polarity, F.col("_sentiment.polarity")).withColumn(
         subjectivity, F.col("_sentiment.subjectivity")
     ).drop("_sentiment")

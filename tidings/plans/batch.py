@@ -74,7 +74,7 @@ def clean_symbols(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_json_report(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct record parsed with the raw schema; malformed payloads give nulls."""
-    records = PO.distinct_records(_messages(spark, base).select("msg_id", "value"))
+    records = PO.distinct_records(_messages(spark, base))
     valid = P.is_json_object(F.col("value"))
     fields = P.parse_fields(F.col("value"))
     geo_raw = fields["geo"]
