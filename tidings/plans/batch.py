@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from tidings.functions import clean as C
 from tidings.functions import parse as P
 from tidings.operators import analytics as A
+from tidings.operators import geo as G
+from tidings.operators import quality as Q
+from tidings.operators import search as S
 from tidings.operators import posts as PO
 from tidings.operators.sentiment import add_sentiment
+from tidings.sources import storage as ST
 from tidings.sources.tables import read_table
 
 # Default window of the hourly histogram report.
@@ -171,3 +175,125 @@ def geo_grid_counts(spark: SparkSession, base: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     """Per creation day: late and early arrivals and the worst delay."""
     return A.late_arrival_report(cleaned_posts(spark, base, keep=["arrived_at"]))
+
+
+# Search over stored posts.
+
+# Default filters of the filtered text search.
+FILTER_START = "2024-03-10T00:00:00Z"
+FILTER_END = "2024-03-17T00:00:00Z"
+FILTER_MIN_POLARITY = 0.0
+
+
+def _requests(spark: SparkSession, base: str, field: str | None = None) -> DataFrame:
+    requests = read_table(spark, base, "search_requests")
+    return requests if field is None else requests.where(F.col("field") == field)
+
+
+def search_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Each post's analysed text and hashtags: (msg_id, field, tokens)."""
+    return S.post_search_tokens(cleaned_posts(spark, base))
+
+
+def _terms(spark: SparkSession, base: str) -> DataFrame:
+    return S.prefix_terms(search_tokens(spark, base))
+
+
+def prefix_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Build the prefix term table, write it partitioned by field, and read it back."""
+    path = ST.fresh_path(spark, "prefix_terms")
+    return ST.write_and_read(_terms(spark, base), path, ["field"]).select("msg_id", "field", "term")
+
+
+def search_text(spark: SparkSession, base: str) -> DataFrame:
+    """(query_id, msg_id) for every text request and every post it finds."""
+    return S.prefix_search(_requests(spark, base, "text"), _terms(spark, base))
+
+
+def search_hashtags(spark: SparkSession, base: str) -> DataFrame:
+    """(query_id, msg_id) for every hashtag request and every post it finds."""
+    return S.prefix_search(_requests(spark, base, "hashtags"), _terms(spark, base))
+
+
+def search_hits_per_request(spark: SparkSession, base: str) -> DataFrame:
+    """Number of posts each request finds in its field, 0 included."""
+    requests = _requests(spark, base)
+    return S.hits_per_request(requests, S.prefix_search(requests, _terms(spark, base)))
+
+
+def hashtag_exact_match(spark: SparkSession, base: str) -> DataFrame:
+    """(query_id, msg_id) where a hashtag request equals a post's tag exactly."""
+    return S.exact_tag_match(_requests(spark, base), A.post_tags(cleaned_posts(spark, base)))
+
+
+def hashtag_prefix_suggest(spark: SparkSession, base: str) -> DataFrame:
+    """The five most used tags each hashtag request's first word begins."""
+    counts = A.post_tags(cleaned_posts(spark, base)).groupBy("hashtag").agg(F.count("*").alias("n_posts"))
+    return S.tag_suggestions(_requests(spark, base), counts, 5)
+
+
+def search_ranked_hits(spark: SparkSession, base: str) -> DataFrame:
+    """The ten best matching posts per request, by relevance score."""
+    return S.ranked_search(_requests(spark, base), search_tokens(spark, base), 10)
+
+
+def filtered_text_search(
+    spark: SparkSession,
+    base: str,
+    start: str = FILTER_START,
+    end: str = FILTER_END,
+    min_polarity: float = FILTER_MIN_POLARITY,
+) -> DataFrame:
+    """Text search hits created in [start, end) with polarity at least min_polarity."""
+    scored = scored_posts(spark, base).select("msg_id", "created_at", "polarity")
+    kept = scored.where(
+        (F.col("created_at") >= F.to_timestamp(F.lit(start)))
+        & (F.col("created_at") < F.to_timestamp(F.lit(end)))
+        & (F.col("polarity") >= F.lit(min_polarity))
+    )
+    return search_text(spark, base).join(kept, "msg_id").select("query_id", "msg_id", "created_at", "polarity")
+
+
+# Places.
+
+
+def _areas(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "geo_areas")
+
+
+def geo_within_box(spark: SparkSession, base: str) -> DataFrame:
+    """(area_id, msg_id) for posts inside each box area."""
+    return G.within_boxes(cleaned_posts(spark, base), _areas(spark, base))
+
+
+def geo_within_km(spark: SparkSession, base: str) -> DataFrame:
+    """(area_id, msg_id, distance_km) for posts inside each circle area."""
+    return G.within_circles(cleaned_posts(spark, base), _areas(spark, base))
+
+
+def area_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Posts and mean sentiment inside every named area."""
+    return G.area_sentiment(scored_posts(spark, base), _areas(spark, base))
+
+
+# Raw topic quality and accounts.
+
+
+def dedupe_replayed_posts(spark: SparkSession, base: str) -> DataFrame:
+    """One row per post id with its first arrival and the number of records carrying it."""
+    return Q.replay_groups(_messages(spark, base))
+
+
+def raw_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """One-row data-quality summary of the raw topic."""
+    return Q.quality_summary(_messages(spark, base))
+
+
+def account_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per posting account: records, posts, latest handle and followers, active period."""
+    return Q.account_activity(_messages(spark, base))
+
+
+def top_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 handles mentioned in the most records."""
+    return Q.mention_counts(PO.raw_posts(_messages(spark, base)), 20)
