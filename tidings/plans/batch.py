@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidings.functions import clean as C
 from tidings.functions import parse as P
 from tidings.operators import analytics as A
+from tidings.operators import features as FE
 from tidings.operators import geo as G
 from tidings.operators import quality as Q
 from tidings.operators import search as S
@@ -297,3 +298,63 @@ def account_activity(spark: SparkSession, base: str) -> DataFrame:
 def top_mentions(spark: SparkSession, base: str) -> DataFrame:
     """The 20 handles mentioned in the most records."""
     return Q.mention_counts(PO.raw_posts(_messages(spark, base)), 20)
+
+
+# Text features.
+
+
+def _stop_words(spark: SparkSession, base: str) -> list[str]:
+    return FE.stop_word_list(read_table(spark, base, "stop_words"))
+
+
+def tokenize(spark: SparkSession, base: str) -> DataFrame:
+    """Each post's cleaned text split into words."""
+    return cleaned_posts(spark, base).select("msg_id", FE.tokenize(F.col("text")).alias("tokens"))
+
+
+def remove_stopwords(spark: SparkSession, base: str) -> DataFrame:
+    """Each post's tokens without stop words and punctuation tokens."""
+    words = _stop_words(spark, base)
+    return tokenize(spark, base).select("msg_id", FE.remove_stopwords(F.col("tokens"), words).alias("tokens"))
+
+
+def stem_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """Each post's remaining tokens replaced by their Porter stems."""
+    return remove_stopwords(spark, base).select("msg_id", FE.stem_tokens(F.col("tokens")).alias("stems"))
+
+
+def preprocess_text(spark: SparkSession, base: str) -> DataFrame:
+    """Each post's stems joined by single spaces."""
+    words = _stop_words(spark, base)
+    return cleaned_posts(spark, base).select("msg_id", FE.preprocess(F.col("text"), words).alias("preprocessed"))
+
+
+def _post_corpus(spark: SparkSession, base: str) -> DataFrame:
+    words = _stop_words(spark, base)
+    terms = FE.document_terms(FE.preprocess(F.col("text"), words))
+    return FE.corpus(cleaned_posts(spark, base), ["msg_id"], terms)
+
+
+def tfidf_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Vocabulary and idf over all preprocessed posts, saved as a table and read back."""
+    model = FE.fit_idf(_post_corpus(spark, base))
+    return ST.write_and_read(model, ST.fresh_path(spark, "tfidf_model"))
+
+
+def tfidf_transform(spark: SparkSession, base: str) -> DataFrame:
+    """Each post's terms weighted by tf * idf, L2-normalised per post."""
+    docs = _post_corpus(spark, base)
+    return FE.apply_idf(docs, FE.fit_idf(docs), ["msg_id"]).select("msg_id", "term", "tf", "weight")
+
+
+def clean_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The post text cleaner applied to the shared documents table."""
+    return read_table(spark, base, "documents").select("doc_id", C.clean_text(F.col("text")).alias("clean"))
+
+
+def tfidf_documents(spark: SparkSession, base: str) -> DataFrame:
+    """TF-IDF over the documents corpus after cleaning and preprocessing."""
+    words = _stop_words(spark, base)
+    terms = FE.document_terms(FE.preprocess(C.clean_text(F.col("text")), words))
+    docs = FE.corpus(read_table(spark, base, "documents"), ["doc_id"], terms)
+    return FE.apply_idf(docs, FE.fit_idf(docs), ["doc_id"]).select("doc_id", "term", "df", "tf", "weight")
