@@ -17,6 +17,7 @@ from tidings.operators import features as FE
 from tidings.operators import geo as G
 from tidings.operators import quality as Q
 from tidings.operators import search as S
+from tidings.operators import sketches as SK
 from tidings.operators import posts as PO
 from tidings.operators.sentiment import add_sentiment
 from tidings.sources import storage as ST
@@ -358,3 +359,26 @@ def tfidf_documents(spark: SparkSession, base: str) -> DataFrame:
     terms = FE.document_terms(FE.preprocess(C.clean_text(F.col("text")), words))
     docs = FE.corpus(read_table(spark, base, "documents"), ["doc_id"], terms)
     return FE.apply_idf(docs, FE.fit_idf(docs), ["doc_id"]).select("doc_id", "term", "df", "tf", "weight")
+
+
+# Approximate reports.
+
+
+def approx_distinct_hashtags_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct hashtags per UTC day (HyperLogLog++, 1% standard error)."""
+    posts = cleaned_posts(spark, base).where(F.col("created_at").isNotNull())
+    tags = A.post_tags(posts, ["created_at"]).select(P.utc_date(F.col("created_at")).alias("day"), "hashtag")
+    return SK.distinct_per_group(tags, "day", "hashtag")
+
+
+def approx_polarity_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day: posts and approximate median, 90th and 99th percentile of polarity."""
+    scored = scored_posts(spark, base).where(F.col("created_at").isNotNull())
+    rows = scored.select(P.utc_date(F.col("created_at")).alias("day"), "polarity")
+    return SK.quantiles_per_group(rows, "day", "polarity", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+
+
+def approx_top_hashtags(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate 20 most used hashtags from bounded per-task summaries."""
+    top = SK.heavy_hitters(A.post_tags(cleaned_posts(spark, base)), "hashtag", 20)
+    return top.select("rank", "hashtag", F.col("est").alias("est_posts"))
