@@ -18,6 +18,7 @@ from tidings.operators import geo as G
 from tidings.operators import quality as Q
 from tidings.operators import search as S
 from tidings.operators import sketches as SK
+from tidings.operators import wire as W
 from tidings.operators import posts as PO
 from tidings.operators.sentiment import add_sentiment
 from tidings.sources import storage as ST
@@ -382,3 +383,100 @@ def approx_top_hashtags(spark: SparkSession, base: str) -> DataFrame:
     """Approximate 20 most used hashtags from bounded per-task summaries."""
     top = SK.heavy_hitters(A.post_tags(cleaned_posts(spark, base)), "hashtag", 20)
     return top.select("rank", "hashtag", F.col("est").alias("est_posts"))
+
+
+# Topic payloads and the serving table.
+
+
+def unwrap_messages(spark: SparkSession, base: str) -> DataFrame:
+    """One row per post of each scored-topic record, with its typed fields."""
+    return W.unwrapped_posts(_messages(spark, base, "scored_messages"))
+
+
+def parse_iso_time(spark: SparkSession, base: str) -> DataFrame:
+    """Each scored post's created_at text and its parsed UTC instant."""
+    posts = W.unwrap(_messages(spark, base, "scored_messages"))
+    raw = F.from_json(F.col("post"), W.POST_SCHEMA)["created_at"]
+    return posts.select("msg_id", "pos", raw.alias("raw"), P.parse_iso_time(raw).alias("created_at"))
+
+
+def serving_projection(spark: SparkSession, base: str) -> DataFrame:
+    """Scored posts with the serving table's types."""
+    return W.serving_rows(W.unwrap(_messages(spark, base, "scored_messages")))
+
+
+def encode_json(spark: SparkSession, base: str) -> DataFrame:
+    """Each cleaned post as the JSON object sent to the cleaned topic."""
+    posts = cleaned_posts(spark, base)
+    value = W.encode_clean_post(F.col("text"), F.col("created_at"), F.col("lat"), F.col("lon"), F.col("hashtags"))
+    return posts.select("msg_id", value.alias("value"))
+
+
+def _enriched(spark: SparkSession, base: str) -> DataFrame:
+    posts = W.unwrap(_messages(spark, base, "clean_messages"))
+    texts = posts.withColumn("text", F.from_json(F.col("post"), W.POST_SCHEMA)["text"])
+    scored = add_sentiment(texts, read_table(spark, base, "lexicon"), id_cols=["msg_id", "pos"])
+    return scored.withColumn("post", W.with_sentiment(F.col("post"), F.col("polarity"), F.col("subjectivity")))
+
+
+def enrich_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Each cleaned-topic post with sentiment added or replaced, other fields kept."""
+    return _enriched(spark, base).select("msg_id", "pos", "post")
+
+
+def encode_json_batch(spark: SparkSession, base: str) -> DataFrame:
+    """One JSON array per valid cleaned-topic record holding its scored posts."""
+    records = PO.distinct_records(_messages(spark, base, "clean_messages")).where(W.is_post_record(F.col("value")))
+    encoded = W.encode_record(_enriched(spark, base))
+    return records.select("msg_id").join(encoded, "msg_id", "left").select(
+        "msg_id", F.coalesce("value", F.lit("[]")).alias("value")
+    )
+
+
+def serving_from_posts(scored: DataFrame) -> DataFrame:
+    """Serving rows of scored raw-topic posts: pos 0, checked location, 32-bit scores."""
+    lat, lon = F.col("lat"), F.col("lon")
+    return scored.select(
+        "msg_id",
+        F.lit(0).alias("pos"),
+        "text",
+        "hashtags",
+        "created_at",
+        P.utc_date(F.col("created_at")).alias("created_date"),
+        F.when(P.in_range_location(lat, lon), F.struct(lat.alias("lat"), lon.alias("lon"))).alias("location"),
+        F.struct(
+            F.col("polarity").cast("float").alias("polarity"),
+            F.col("subjectivity").cast("float").alias("subjectivity"),
+        ).alias("sentiment"),
+    )
+
+
+def store_posts(spark: SparkSession, base: str, serving_path: str, reject_path: str) -> DataFrame:
+    """Parse, clean, score and store every valid raw post; rejects go to their own table.
+
+    Both tables are overwritten, so running the job again leaves the same rows.
+    The serving table is partitioned by created_date.
+    """
+    PO.rejects(_messages(spark, base)).write.mode("overwrite").parquet(reject_path)
+    rows = serving_from_posts(scored_posts(spark, base))
+    rows.write.mode("overwrite").partitionBy("created_date").parquet(serving_path)
+    return spark.read.parquet(serving_path).select(*W.SERVING_COLUMNS)
+
+
+def posts_to_serving_batch(spark: SparkSession, base: str) -> DataFrame:
+    """The batch raw-to-serving job, writing to fresh folders under the shared folder."""
+    return store_posts(spark, base, ST.fresh_path(spark, "serving"), ST.fresh_path(spark, "rejects"))
+
+
+def append_rows(rows: DataFrame, table_path: str) -> None:
+    """Append serving rows to the table at table_path, partitioned by created_date; no merge."""
+    rows.write.mode("append").partitionBy("created_date").parquet(table_path)
+
+
+def table_append(spark: SparkSession, base: str) -> DataFrame:
+    """Append the scored-topic serving rows twice to an empty table and read it back."""
+    path = ST.fresh_path(spark, "serving_append")
+    rows = serving_projection(spark, base)
+    append_rows(rows, path)
+    append_rows(rows, path)
+    return spark.read.parquet(path).select(*W.SERVING_COLUMNS)
