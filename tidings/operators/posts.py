@@ -51,7 +51,12 @@ def parsed_fields(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     Columns: msg_id, *keep, raw_text, raw_created_at, coordinates.
     """
     keep = keep or []
-    records = distinct_records(messages, ["msg_id", "value", *keep])
+    return parse_valid(distinct_records(messages, ["msg_id", "value", *keep]), keep)
+
+
+def parse_valid(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """parsed_fields() of records that are already one per msg_id (streams dedupe with state)."""
+    keep = keep or []
     valid = records.where(P.is_json_object(F.col("value")))
     parsed = valid.select(
         "msg_id", *keep, P.parse_fields(F.col("value")).alias("_p")
