@@ -86,7 +86,9 @@ def _score_stages(df: DataFrame, text_col: str, lookup: Column) -> DataFrame:
 
     Catalyst keeps a projection separate when collapsing it would copy a
     non-trivial expression into several places, so each stage's array is
-    computed once per row and read by attribute afterwards.
+    computed once per row and read by attribute afterwards.  A filter on the
+    scores is still pushed through these projections (and would inline them),
+    so filter scored rows only after storing them (checkpoint or a table).
     """
     staged = df.withColumn("_tokens", sentiment_tokens(F.col(text_col)))
     staged = staged.withColumn("_info", F.transform("_tokens", lambda t: F.try_element_at(lookup, t)))

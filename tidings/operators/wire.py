@@ -162,9 +162,18 @@ def with_sentiment(post: Column, polarity: Column, subjectivity: Column) -> Colu
 
 
 def encode_record(posts: DataFrame, post_col: str = "post") -> DataFrame:
-    """(msg_id, value): each record's posts as one JSON array in pos order; a record of [] gives []."""
+    """(msg_id, value): each record's posts as one JSON array in pos order.
+
+    A record without posts (payload []) has no rows here; join the valid
+    records to this and write [] where nothing matched.
+    """
     grouped = posts.groupBy("msg_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", post_col))).alias("_posts")
     )
     body = F.array_join(F.transform(F.col("_posts"), lambda p: p[post_col]), ",")
     return grouped.select("msg_id", F.concat(F.lit("["), body, F.lit("]")).alias("value"))
+
+
+def decode_values(messages: DataFrame) -> DataFrame:
+    """(msg_id, value): binary payloads decoded as UTF-8 text; other message columns dropped."""
+    return messages.select("msg_id", F.col("value").cast("string").alias("value"))

@@ -247,8 +247,13 @@ def filtered_text_search(
     end: str = FILTER_END,
     min_polarity: float = FILTER_MIN_POLARITY,
 ) -> DataFrame:
-    """Text search hits created in [start, end) with polarity at least min_polarity."""
-    scored = scored_posts(spark, base).select("msg_id", "created_at", "polarity")
+    """Text search hits created in [start, end) with polarity at least min_polarity.
+
+    Scores are checkpointed before the filter: a filter on a computed score
+    would otherwise be pushed below the scoring projections and inline the
+    whole scoring expression into it.
+    """
+    scored = scored_posts(spark, base).select("msg_id", "created_at", "polarity").checkpoint(eager=True)
     kept = scored.where(
         (F.col("created_at") >= F.to_timestamp(F.lit(start)))
         & (F.col("created_at") < F.to_timestamp(F.lit(end)))
