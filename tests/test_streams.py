@@ -90,3 +90,53 @@ def test_clean_stream_restart_neither_loses_nor_repeats(spark, sf001, scratch_di
     assert _rows(got, cols) == _rows(want, cols)
     n_rejects = spark.read.parquet(rejects).select("msg_id").distinct().count()
     assert n_rejects == PO.rejects(batch._messages(spark, sf001)).count()
+
+
+def test_raw_to_serving_stream_equals_batch_job(spark, sf001):
+    got = streams.stream_raw_to_serving(spark, sf001)
+    want = batch.posts_to_serving_batch(spark, sf001)
+    cols = ["msg_id", "pos", "text", "hashtags", "created_at", "created_date", "location", "sentiment"]
+    rows = _rows(got, cols)
+    assert len({r[:2] for r in rows}) == len(rows)
+    assert rows == _rows(want, cols)
+
+
+def test_search_request_stream_is_independent_of_batch_size(spark, sf001, scratch_dir):
+    # The request table is written as several small files (made for the test)
+    # and read one file per micro-batch.
+    requests = spark.read.parquet(os.path.join(sf001, "search_requests.parquet"))
+    landing = os.path.join(scratch_dir, "requests")
+    requests.repartition(5, "query_id").write.parquet(landing)
+    terms = streams.stored_prefix_terms(spark, sf001)
+    stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    out = os.path.join(scratch_dir, "hits")
+    J.run_to_end([J.start_search_requests(stream, terms, out, os.path.join(scratch_dir, "ck"), DRAIN)])
+    got = _rows(spark.read.parquet(out), ["query_id", "msg_id"])
+    assert len(got) == len(set(got))
+    want = batch.search_text(spark, sf001).unionByName(batch.search_hashtags(spark, sf001))
+    assert got == _rows(want, ["query_id", "msg_id"])
+    assert got == _rows(streams.stream_search_requests(spark, sf001), ["query_id", "msg_id"])
+
+
+def test_area_stream_equals_batch_matches(spark, sf001):
+    got = _rows(streams.stream_area_matches(spark, sf001), ["area_id", "msg_id"])
+    boxes = batch.geo_within_box(spark, sf001)
+    circles = batch.geo_within_km(spark, sf001).select("area_id", "msg_id")
+    assert got == _rows(boxes.unionByName(circles), ["area_id", "msg_id"])
+    assert len(got) == len(set(got))
+
+
+def test_applied_features_use_the_fitted_vocabulary(spark, sf001):
+    got = streams.fit_apply_features(spark, sf001).collect()
+    keys = [(r["msg_id"], r["pos"], r["term"]) for r in got]
+    assert keys and len(keys) == len(set(keys))
+    model = {r["term"]: r["idf"] for r in batch.tfidf_fit(spark, sf001).collect()}
+    per_post: dict = {}
+    for r in got:
+        assert r["term"] in model and r["tf"] >= 1
+        per_post.setdefault((r["msg_id"], r["pos"]), []).append(r)
+    for rows in per_post.values():
+        raw = [r["tf"] * model[r["term"]] for r in rows]
+        norm = sum(x * x for x in raw) ** 0.5
+        for r, x in zip(rows, raw):
+            assert abs(r["weight"] - x / norm) < 1e-9

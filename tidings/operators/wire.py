@@ -135,6 +135,24 @@ def serving_rows(posts: DataFrame) -> DataFrame:
     )
 
 
+def serving_from_posts(scored: DataFrame) -> DataFrame:
+    """Serving rows of scored raw-topic posts: pos 0, checked location, 32-bit scores."""
+    lat, lon = F.col("lat"), F.col("lon")
+    return scored.select(
+        "msg_id",
+        F.lit(0).alias("pos"),
+        "text",
+        "hashtags",
+        "created_at",
+        P.utc_date(F.col("created_at")).alias("created_date"),
+        F.when(P.in_range_location(lat, lon), F.struct(lat.alias("lat"), lon.alias("lon"))).alias("location"),
+        F.struct(
+            F.col("polarity").cast("float").alias("polarity"),
+            F.col("subjectivity").cast("float").alias("subjectivity"),
+        ).alias("sentiment"),
+    )
+
+
 def encode_clean_post(text: Column, created_at: Column, lat: Column, lon: Column, hashtags: Column) -> Column:
     """One JSON object: text, created_at (UTC, ms, Z), geo_coordinates {lat, lon}, hashtags; nulls left out."""
     return F.to_json(

@@ -438,24 +438,6 @@ def encode_json_batch(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def serving_from_posts(scored: DataFrame) -> DataFrame:
-    """Serving rows of scored raw-topic posts: pos 0, checked location, 32-bit scores."""
-    lat, lon = F.col("lat"), F.col("lon")
-    return scored.select(
-        "msg_id",
-        F.lit(0).alias("pos"),
-        "text",
-        "hashtags",
-        "created_at",
-        P.utc_date(F.col("created_at")).alias("created_date"),
-        F.when(P.in_range_location(lat, lon), F.struct(lat.alias("lat"), lon.alias("lon"))).alias("location"),
-        F.struct(
-            F.col("polarity").cast("float").alias("polarity"),
-            F.col("subjectivity").cast("float").alias("subjectivity"),
-        ).alias("sentiment"),
-    )
-
-
 def store_posts(spark: SparkSession, base: str, serving_path: str, reject_path: str) -> DataFrame:
     """Parse, clean, score and store every valid raw post; rejects go to their own table.
 
@@ -463,7 +445,7 @@ def store_posts(spark: SparkSession, base: str, serving_path: str, reject_path:
     The serving table is partitioned by created_date.
     """
     PO.rejects(_messages(spark, base)).write.mode("overwrite").parquet(reject_path)
-    rows = serving_from_posts(scored_posts(spark, base))
+    rows = W.serving_from_posts(scored_posts(spark, base))
     rows.write.mode("overwrite").partitionBy("created_date").parquet(serving_path)
     return spark.read.parquet(serving_path).select(*W.SERVING_COLUMNS)
 

@@ -9,8 +9,12 @@ and a long-lived checkpoint folder, the same functions serve live topics.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidings.operators import analytics as A
+from tidings.operators import features as FE
+from tidings.operators import posts as PO
+from tidings.operators import search as S
 from tidings.operators import wire as W
 from tidings.sources import storage as ST
 from tidings.sources.tables import read_table, table_path
@@ -91,3 +95,72 @@ def stream_hourly_windows(spark: SparkSession, base: str) -> DataFrame:
     root = ST.fresh_path(spark, "stream_hourly_windows")
     J.run_to_end([J.start_hourly_windows(_stream(spark, base, "post_messages"), f"{root}/hours", f"{root}/_checkpoint", DRAIN)])
     return spark.read.parquet(f"{root}/hours").select("window_start", "window_end", "n_posts")
+
+
+def stream_raw_to_serving(spark: SparkSession, base: str) -> DataFrame:
+    """Raw topic stream cleaned, scored and appended to the serving table in one job."""
+    root = ST.fresh_path(spark, "stream_raw_to_serving")
+    J.run_to_end(
+        J.start_raw_to_serving(
+            _stream(spark, base, "post_messages"),
+            read_table(spark, base, "lexicon"),
+            f"{root}/serving",
+            f"{root}/rejects",
+            f"{root}/_checkpoint",
+            DRAIN,
+        )
+    )
+    return spark.read.parquet(f"{root}/serving").select(*W.SERVING_COLUMNS)
+
+
+def request_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Search requests arriving as Parquet files, with the request table's columns."""
+    schema = read_table(spark, base, "search_requests").schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(J.stream_folder(table_path(base, "search_requests")))
+
+
+def stored_prefix_terms(spark: SparkSession, base: str) -> DataFrame:
+    """The prefix term table of the raw topic's posts, written once and read back."""
+    terms = S.prefix_terms(S.post_search_tokens(PO.clean_posts(read_table(spark, base, "post_messages"))))
+    return ST.write_and_read(terms, ST.fresh_path(spark, "prefix_terms"), ["field"])
+
+
+def stream_search_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Search requests answered as a stream against the stored prefix term table."""
+    root = ST.fresh_path(spark, "stream_search_requests")
+    terms = stored_prefix_terms(spark, base)
+    J.run_to_end([J.start_search_requests(request_stream(spark, base), terms, f"{root}/hits", f"{root}/_checkpoint", DRAIN)])
+    return spark.read.parquet(f"{root}/hits").select("query_id", "msg_id")
+
+
+def stream_area_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Posts of the raw topic stream matched to the box and circle areas as they arrive."""
+    root = ST.fresh_path(spark, "stream_area_matches")
+    J.run_to_end(
+        [
+            J.start_area_matches(
+                _stream(spark, base, "post_messages"), read_table(spark, base, "geo_areas"), f"{root}/matches", f"{root}/_checkpoint", DRAIN
+            )
+        ]
+    )
+    return spark.read.parquet(f"{root}/matches").select("area_id", "msg_id")
+
+
+def fit_apply_features(spark: SparkSession, base: str) -> DataFrame:
+    """TF-IDF fitted once on the raw posts, saved, and applied to the cleaned topic as a stream."""
+    root = ST.fresh_path(spark, "fit_apply_features")
+    stop_words = FE.stop_word_list(read_table(spark, base, "stop_words"))
+    text = PO.clean_posts(read_table(spark, base, "post_messages"))
+    corpus = FE.corpus(text, ["msg_id"], FE.document_terms(FE.preprocess(F.col("text"), stop_words)))
+    vocabulary = ST.write_and_read(FE.fit_idf(corpus), f"{root}/model")
+    J.run_to_end(
+        [
+            J.start_apply_features(
+                _stream(spark, base, "clean_messages"), vocabulary, stop_words, f"{root}/weights", f"{root}/_checkpoint", DRAIN
+            )
+        ]
+    )
+    return spark.read.parquet(f"{root}/weights").select("msg_id", "pos", "term", "tf", "weight")

@@ -26,9 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidings.functions import clean as C
 from tidings.functions import parse as P
 from tidings.operators import analytics as A
+from tidings.operators import features as FE
+from tidings.operators import geo as G
 from tidings.operators import posts as PO
+from tidings.operators import search as S
 from tidings.operators import wire as W
 from tidings.operators.sentiment import add_sentiment
 
@@ -46,7 +50,7 @@ WINDOW_DELAY = "2 hours"
 _PARTITION_SHIFT = 1 << 44
 
 
-def _stream_path(path: str) -> str:
+def stream_folder(path: str) -> str:
     """A folder path as is; a single local file as a glob that matches only it."""
     if os.path.isfile(path):
         folder, name = os.path.split(path)
@@ -59,7 +63,7 @@ def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_stream_path(path))
+    return reader.parquet(stream_folder(path))
 
 
 def kafka_topic_stream(
@@ -262,6 +266,90 @@ def start_hourly_windows(stream: DataFrame, out_path: str, checkpoint_dir: str,
     return _file_sink(counts, out_path, f"{checkpoint_dir}/hourly", trigger)
 
 
+def start_raw_to_serving(
+    stream: DataFrame, lexicon: DataFrame, table_path: str, reject_path: str, checkpoint_dir: str, trigger: dict
+) -> list[StreamingQuery]:
+    """Raw topic straight to the serving table: parse, clean, score and append in one job.
+
+    The serving table is a file sink partitioned by created_date, so each
+    micro-batch is committed once in the sink's log.  The lexicon must be
+    small enough to inline (a streaming plan cannot regroup token lookups).
+    """
+    records = distinct_stream_records(stream)
+    posts = PO.clean_fields(PO.parse_valid(records))
+    rows = W.serving_from_posts(add_sentiment(posts, lexicon))
+    return [
+        _file_sink(rows, table_path, f"{checkpoint_dir}/serving", trigger, ["created_date"]),
+        _file_sink(rejected_stream(records, P.reject_reason), reject_path, f"{checkpoint_dir}/rejects", trigger),
+    ]
+
+
+def start_search_requests(
+    requests: DataFrame, terms: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict
+) -> StreamingQuery:
+    """Answer each micro-batch of search requests against a stored prefix term table.
+
+    A request's matches are de-duplicated inside its own micro-batch (one
+    request is one row), so no state is kept across batches.  Each batch
+    overwrites its own folder, so a batch replayed after a restart rewrites
+    the same rows instead of adding to them.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(S.prefix_search(batch, terms), out_path, batch_id)
+
+    return (
+        requests.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", f"{checkpoint_dir}/requests")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def start_area_matches(
+    stream: DataFrame, areas: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict
+) -> StreamingQuery:
+    """(area_id, msg_id) for arriving posts inside each box or circle area.
+
+    The area-cell table is static; every micro-batch meets it in a
+    stream-static equi-join on grid cells, then the exact test.
+    """
+    posts = PO.clean_fields(PO.parse_valid(distinct_stream_records(stream)))
+    boxes = G.within_boxes(posts, areas)
+    circles = G.within_circles(posts, areas).select("area_id", "msg_id")
+    return _file_sink(boxes.unionByName(circles), out_path, f"{checkpoint_dir}/areas", trigger)
+
+
+def start_apply_features(
+    stream: DataFrame, vocabulary: DataFrame, stop_words: list[str], out_path: str, checkpoint_dir: str, trigger: dict
+) -> StreamingQuery:
+    """Weight the terms of each arriving cleaned-topic post with a fitted, saved vocabulary.
+
+    The vocabulary (term, df, idf) is read from storage and never refitted;
+    terms outside it are ignored.  Rows are (msg_id, pos, term, tf, weight),
+    the weight L2-normalised over the post's known terms; each batch
+    overwrites its own folder.
+    """
+    records = distinct_stream_records(stream).select("msg_id", "value")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        posts = batch.where(W.is_post_record(F.col("value"))).select(
+            "msg_id", F.posexplode(W.post_objects(F.col("value"))).alias("pos", "post")
+        )
+        text = F.coalesce(F.from_json(F.col("post"), W.POST_SCHEMA)["text"], F.lit(""))
+        terms = FE.document_terms(FE.preprocess(C.clean_text(text), stop_words))
+        docs = posts.select("msg_id", F.col("pos").cast("int").alias("pos"), terms.alias("terms"))
+        weights = FE.apply_idf(docs, vocabulary, ["msg_id", "pos"])
+        _write_batch(weights.select("msg_id", "pos", "term", "tf", "weight"), out_path, batch_id)
+
+    return (
+        records.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", f"{checkpoint_dir}/features")
+        .trigger(**trigger)
+        .start()
+    )
+
+
 def run_to_end(queries: list[StreamingQuery]) -> None:
     """Wait for queries started with trigger availableNow to drain their input."""
     for q in queries:
