@@ -14,7 +14,7 @@ out.  msg_id is unique per record, so no key of that shuffle is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions import clean as C
@@ -95,3 +95,24 @@ def clean_posts(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
 def raw_posts(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parsed but uncleaned posts, one per distinct msg_id with a valid payload."""
     return parsed_fields(messages, keep)
+
+
+def raw_schema_fields(value: Column) -> Column:
+    """struct(text, created_at, geo struct(coordinates)) of a payload read with the raw schema.
+
+    All three are null unless the payload is exactly one JSON object; a
+    coordinate that is not a JSON number is null, the array keeping its length.
+    """
+    valid = P.is_json_object(value)
+    fields = P.parse_fields(value)
+    geo_raw = fields["geo"]
+    geo_obj = F.from_json(geo_raw, "coordinates STRING")
+    geo = F.when(
+        geo_obj.isNotNull() & geo_raw.startswith("{"),
+        F.struct(P.geo_coordinates_array(geo_raw).alias("coordinates")),
+    )
+    return F.struct(
+        F.when(valid, fields["text"]).alias("text"),
+        F.when(valid, fields["created_at"]).alias("created_at"),
+        F.when(valid, geo).alias("geo"),
+    )

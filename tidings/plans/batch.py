@@ -22,6 +22,7 @@ from tidings.operators import wire as W
 from tidings.operators import posts as PO
 from tidings.operators.sentiment import add_sentiment
 from tidings.sources import storage as ST
+from tidings.sources import topics as TP
 from tidings.sources.tables import read_table
 
 # Default window of the hourly histogram report.
@@ -82,19 +83,8 @@ def clean_symbols(spark: SparkSession, base: str) -> DataFrame:
 def parse_json_report(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct record parsed with the raw schema; malformed payloads give nulls."""
     records = PO.distinct_records(_messages(spark, base))
-    valid = P.is_json_object(F.col("value"))
-    fields = P.parse_fields(F.col("value"))
-    geo_raw = fields["geo"]
-    geo_obj = F.from_json(geo_raw, "coordinates STRING")
-    geo = F.when(
-        geo_obj.isNotNull() & geo_raw.startswith("{"),
-        F.struct(P.geo_coordinates_array(geo_raw).alias("coordinates")),
-    )
-    return records.select(
-        "msg_id",
-        F.when(valid, fields["text"]).alias("text"),
-        F.when(valid, fields["created_at"]).alias("created_at"),
-        F.when(valid, geo).alias("geo"),
+    return records.select("msg_id", PO.raw_schema_fields(F.col("value")).alias("f")).select(
+        "msg_id", "f.text", "f.created_at", "f.geo"
     )
 
 
@@ -467,3 +457,47 @@ def table_append(spark: SparkSession, base: str) -> DataFrame:
     append_rows(rows, path)
     append_rows(rows, path)
     return spark.read.parquet(path).select(*W.SERVING_COLUMNS)
+
+
+# Topics and JSON Lines files.
+
+
+def topic_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Every search request published once as a keyless JSON message, read back from the topic."""
+    path = ST.fresh_path(spark, "requests_topic")
+    TP.publish(TP.table_messages(read_table(spark, base, "search_requests")), path)
+    return TP.read_messages(spark, path).select("key", "value")
+
+
+def scan_jsonl(spark: SparkSession, path: str) -> DataFrame:
+    """Each line of a JSON Lines file of raw posts, parsed with the raw schema.
+
+    Columns: line_no, line, text, created_at, coordinates, corrupt; a line
+    that is not exactly one JSON object is corrupt and has null fields.
+    """
+    lines = TP.numbered_lines(spark, path)
+    fields = PO.raw_schema_fields(F.col("line"))
+    return lines.select(
+        "line_no",
+        "line",
+        fields["text"].alias("text"),
+        fields["created_at"].alias("created_at"),
+        fields["geo"]["coordinates"].alias("coordinates"),
+        (~P.is_json_object(F.col("line"))).alias("corrupt"),
+    )
+
+
+def publish_jsonl(spark: SparkSession, path: str, topic_path: str, reject_path: str) -> DataFrame:
+    """Publish each valid line of a JSON Lines file once to the raw topic; bad lines go to rejects.
+
+    The whole file is published in one write, so there is no partial last
+    batch to lose and no batch to resend; a bad line only moves to the reject
+    table (line_no, value, reason).  Returns the published (line_no, value).
+    """
+    lines = TP.numbered_lines(spark, path).withColumn("reason", P.reject_reason(F.col("line")))
+    lines = lines.checkpoint(eager=True)
+    lines.where(F.col("reason").isNotNull()).select(
+        "line_no", F.col("line").alias("value"), "reason"
+    ).write.mode("errorifexists").parquet(reject_path)
+    TP.publish(TP.keyless(lines.where(F.col("reason").isNull()), "line", ["line_no"]), topic_path)
+    return TP.read_messages(spark, topic_path).select("line_no", "value")

@@ -22,6 +22,8 @@ from tidings.streaming import jobs as J
 
 DRAIN = {"availableNow": True}
 
+RECORD_COLUMNS = ["msg_id", "kafka_partition", "kafka_offset", "arrived_at", "value"]
+
 
 def _stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     return J.topic_stream(spark, table_path(base, name))
@@ -164,3 +166,17 @@ def fit_apply_features(spark: SparkSession, base: str) -> DataFrame:
         ]
     )
     return spark.read.parquet(f"{root}/weights").select("msg_id", "pos", "term", "tf", "weight")
+
+
+def topic_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """A new consumer's first run over the raw topic: every record once, from the earliest."""
+    root = ST.fresh_path(spark, "topic_backfill")
+    J.run_to_end([J.start_record_copy(_stream(spark, base, "post_messages"), f"{root}/records", f"{root}/_checkpoint", DRAIN)])
+    return spark.read.parquet(f"{root}/records").select(*RECORD_COLUMNS)
+
+
+def topic_stream_sink(spark: SparkSession, base: str) -> DataFrame:
+    """The raw topic stream appended keyless to a sink topic; the sink's values read back."""
+    root = ST.fresh_path(spark, "topic_stream_sink")
+    J.run_to_end([J.start_message_sink(_stream(spark, base, "post_messages"), f"{root}/topic", f"{root}/_checkpoint", DRAIN)])
+    return spark.read.parquet(f"{root}/topic").select("value")

@@ -350,6 +350,100 @@ def start_apply_features(
     )
 
 
+def start_at_latest(start, stream: DataFrame) -> None:
+    """Give a folder topic the "latest" starting position on a new checkpoint.
+
+    A Kafka source does this with startingOffsets=latest.  For a folder, the
+    query `start(stream)` (same sink, same checkpoint) runs once over the
+    files present now with a filter no topic record passes (offsets are never
+    negative): the files are logged as read and the query's state is created
+    empty, while the filter, pushed to the Parquet scan, skips every row
+    group.  Later starts of the query read only files that arrive afterwards.
+    """
+    nothing = stream.where(F.col("kafka_offset") < F.lit(0))
+    run_to_end(as_list(start(nothing)))
+
+
+def as_list(queries) -> list[StreamingQuery]:
+    """One started query or a list of them, as a list."""
+    return list(queries) if isinstance(queries, (list, tuple)) else [queries]
+
+
+def start_record_copy(stream: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
+    """Each distinct topic record once, payload as text, appended to out_path.
+
+    The source's position is saved in the checkpoint: a new checkpoint reads
+    from where the source starts (the earliest record of a folder topic, or
+    startingOffsets of a Kafka topic), a later run only what arrived since.
+    """
+    records = distinct_stream_records(stream).select(
+        "msg_id", "kafka_partition", "kafka_offset", "arrived_at", F.col("value").cast("string").alias("value")
+    )
+    return _file_sink(records, out_path, f"{checkpoint_dir}/records", trigger)
+
+
+def start_message_sink(stream: DataFrame, topic_path: str, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
+    """Append each distinct record's payload, unchanged and keyless, to a folder topic.
+
+    The file sink's commit log makes the append exactly-once across restarts.
+    """
+    records = distinct_stream_records(stream)
+    messages = records.select(F.lit(None).cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    return _file_sink(messages, topic_path, f"{checkpoint_dir}/messages", trigger)
+
+
+def start_clean_batches(stream: DataFrame, out_path: str, reject_path: str, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
+    """Cleaned posts (msg_id, batch_id, text) tagged with the micro-batch that wrote them.
+
+    Bound the records per micro-batch at the source (maxOffsetsPerTrigger on
+    Kafka, maxFilesPerTrigger over small files).  The last, partial batch is
+    written like any other; each batch overwrites its own folder, so a batch
+    replayed after a restart is not written twice.
+    """
+    records = distinct_stream_records(stream)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        posts = PO.clean_fields(PO.parse_valid(batch))
+        _write_batch(posts.select("msg_id", F.lit(batch_id).cast("long").alias("batch_id"), "text"), out_path, batch_id)
+        _write_batch(rejected_stream(batch, P.reject_reason), reject_path, batch_id)
+        batch.unpersist()
+
+    return (
+        records.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", f"{checkpoint_dir}/clean")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def start_index_batches(stream: DataFrame, table_path: str, reject_path: str, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
+    """Scored records to the serving table in write batches, each row tagged with its batch_id.
+
+    Bound the records per write batch at the source.  A bad field in one
+    post gives a null column, never a dropped batch; each batch overwrites its
+    own partition folder, so a replayed batch is stored once.
+    """
+    records = distinct_stream_records(stream)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        posts = batch.where(W.is_post_record(F.col("value"))).select(
+            "msg_id", F.posexplode(W.post_objects(F.col("value"))).alias("pos", "post")
+        ).withColumn("pos", F.col("pos").cast("int"))
+        rows = W.serving_rows(posts).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        _write_batch(rows, table_path, batch_id)
+        _write_batch(rejected_stream(batch, W.record_reject_reason), reject_path, batch_id)
+        batch.unpersist()
+
+    return (
+        records.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", f"{checkpoint_dir}/index")
+        .trigger(**trigger)
+        .start()
+    )
+
+
 def run_to_end(queries: list[StreamingQuery]) -> None:
     """Wait for queries started with trigger availableNow to drain their input."""
     for q in queries:
