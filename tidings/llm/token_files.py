@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import LongType
 
 from tidings.llm.tokens import encode_column, tokenizer_path
 
@@ -97,7 +98,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return files.join(F.broadcast(offsets), "part").select("doc_id", start, "n_tokens", "ids")
 
 
-@arrow_udf("long")
+@arrow_udf(LongType())
 def _crc32(ids: pa.Array) -> pa.Array:
     values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
     return pa.array([zlib.crc32(values[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])], pa.int64())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions import parse as P
 from tidings.functions import text as T
+from tidings.sources import storage
 
 # Mean Earth radius used for great-circle distances, in km.
 EARTH_RADIUS_KM = 6371.0088
@@ -34,14 +35,14 @@ def rank_by_count(df: DataFrame, count_col: str, key_col: str, rank_col: str = "
 def global_rank(df: DataFrame, order: list, rank_col: str = "rank") -> DataFrame:
     """1-based position of each row in a total order, without one-task windows.
 
-    The input is checkpointed first (to the session's checkpoint folder), so
-    the range sampling, the per-partition counts and the final numbering all
-    read the stored rows instead of recomputing the plan that made them.  The
-    rows are range-partitioned and sorted by `order`; each partition numbers
-    its own rows, and a table with one row per partition (its row count, so
-    its size is bounded by the partition count) gives the offset to add.
+    The rows are range-partitioned and sorted by `order`, then stored with the
+    number of their partition: counting and numbering must see the same
+    partitions, and two sorts could draw different boundaries.  Each partition
+    numbers its own rows, and a table with one row per partition (its row
+    count, so its size is bounded by the partition count) gives the offset to
+    add.
     """
-    sorted_df = df.checkpoint(eager=True).orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    sorted_df = storage.stored(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()), "ranked")
     local = sorted_df.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
     )

@@ -243,7 +243,8 @@ def filtered_text_search(
     would otherwise be pushed below the scoring projections and inline the
     whole scoring expression into it.
     """
-    scored = scored_posts(spark, base).select("msg_id", "created_at", "polarity").checkpoint(eager=True)
+    scored = scored_posts(spark, base).select("msg_id", "created_at", "polarity")
+    scored = ST.stored(scored, "scored_posts")
     kept = scored.where(
         (F.col("created_at") >= F.to_timestamp(F.lit(start)))
         & (F.col("created_at") < F.to_timestamp(F.lit(end)))
@@ -495,7 +496,7 @@ def publish_jsonl(spark: SparkSession, path: str, topic_path: str, reject_path:
     table (line_no, value, reason).  Returns the published (line_no, value).
     """
     lines = TP.numbered_lines(spark, path).withColumn("reason", P.reject_reason(F.col("line")))
-    lines = lines.checkpoint(eager=True)
+    lines = ST.stored(lines, "lines")
     lines.where(F.col("reason").isNotNull()).select(
         "line_no", F.col("line").alias("value"), "reason"
     ).write.mode("errorifexists").parquet(reject_path)

@@ -8,6 +8,7 @@ concurrent runs never overwrite each other.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,17 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables: spark.checkpoint.dir of this session."""
-    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder for written tables: spark.checkpoint.dir of this session.
+
+    A session on one machine gets a temporary folder if none is set.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
     if not path:
-        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
+        if not context.master.startswith("local[") and context.master != "local":
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidings-"))
+        path = context.getCheckpointDir()
     return path.rstrip("/")
 
 
@@ -35,3 +43,8 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written to a new folder and read back, which cuts its lineage and survives lost executors."""
+    return write_and_read(df, fresh_path(df.sparkSession, name))
