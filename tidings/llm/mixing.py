@@ -43,9 +43,12 @@ def token_count(text: Column) -> Column:
 
 
 def topic_of(text: Column, topic_words: Mapping[str, list[str]] = TOPIC_WORDS) -> Column:
-    """The topic whose word comes first in the text."""
-    words = "|".join(w for listed in topic_words.values() for w in listed)
-    first = F.lower(F.regexp_extract(text, rf"(?i)\b({words})\b", 1))
+    """The topic whose word comes first in the text; words are lower-case letters and digits."""
+    words = [w for listed in topic_words.values() for w in listed]
+    if not words:
+        return F.lit(OTHER_TOPIC)
+    starts = "".join(sorted({w[0] for w in words}))  # passes over most words at their first letter
+    first = F.regexp_extract(F.lower(text), rf"\b(?=[{starts}])({'|'.join(words)})\b", 1)
     topic = F.lit(OTHER_TOPIC)
     for name, listed in topic_words.items():
         topic = F.when(first.isin(listed), F.lit(name)).otherwise(topic)
@@ -116,6 +119,7 @@ def mix_documents(
     names = ["source", "language", "topic"]
     keys = [F.coalesce(key.cast("string"), F.lit("")).alias(name) for name, key in zip(names, (source, language, topic))]
     rows = docs.select(F.struct("*").alias("document"), *keys, token_count(F.col(text_col)).alias("tokens"))
+    rows = storage.stored(rows, "keyed_documents")  # texts are searched once; counting reads only the short columns
     cells = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     cells = storage.write_and_read(cells, storage.fresh_path(docs.sparkSession, "cells"))
     fitted = rake(cells, {name: (targets or {}).get(name) for name in names}, kept_tokens)
