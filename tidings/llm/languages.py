@@ -173,7 +173,9 @@ def identify_languages(
     def logs(shares: str) -> Column:
         return F.transform(shares, lambda p: F.log(p))
 
-    add = lambda a, b: a + b
+    def add(a: Column, b: Column) -> Column:
+        return a + b
+
     reliability = F.zip_with(logs("declared_shares"), F.transform(corpus, lambda p: F.log(p)), lambda a, b: a - b)
     fused = F.zip_with(F.zip_with("likelihoods", logs("host_shares"), add), reliability, add)
     judged = rows.join(hosts, "host").join(declarations, "declared").select("document", "text", fused.alias("fused"))
