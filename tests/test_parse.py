@@ -28,6 +28,13 @@ PAYLOADS = [
     ('{"text": "cut', False),
     ('﻿{"text": "bom"}', False),
     ("not json", False),
+    ('{"text": "a\\"}, {"}', True),
+    ('{"a": 1} {"b": 2}', False),
+    ('{"a": 1}, {"b": 2}', False),
+    ('{"a": 1}}', False),
+    ('{"a": 1} trailing', False),
+    ("{'a': 1}", False),
+    ('{"a": NaN}', False),
 ]
 
 
@@ -42,6 +49,7 @@ def test_json_object_validity(spark, value, valid):
 
 
 TIMES = [
+    ("Tue Mar 05 10:11:12 +0200 2024\n", None),
     ("Tue Mar 05 10:11:12 +0200 2024", dt.datetime(2024, 3, 5, 8, 11, 12, tzinfo=UTC)),
     ("Mon Mar 05 10:11:12 +0000 2024", dt.datetime(2024, 3, 5, 10, 11, 12, tzinfo=UTC)),
     ("Fri Mar 01 23:30:00 -0500 2024", dt.datetime(2024, 3, 2, 4, 30, 0, tzinfo=UTC)),
@@ -66,6 +74,7 @@ def test_parse_post_time(spark, raw, expected):
 
 
 ISO = [
+    ("2024-03-05T10:11:12.123Z\n", None),
     ("2024-03-05T10:11:12.123Z", dt.datetime(2024, 3, 5, 10, 11, 12, 123000, tzinfo=UTC)),
     ("2024-03-05T10:11:12.5+02:00", dt.datetime(2024, 3, 5, 8, 11, 12, 500000, tzinfo=UTC)),
     ("2024-03-05T10:11:12.000-0500", dt.datetime(2024, 3, 5, 15, 11, 12, tzinfo=UTC)),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidings.operators import posts as PO
 from tidings.plans import batch, streams
+from tidings.sources import storage
 from tidings.streaming import jobs as J
 
 DRAIN = {"availableNow": True}
@@ -140,3 +141,26 @@ def test_applied_features_use_the_fitted_vocabulary(spark, sf001):
         norm = sum(x * x for x in raw) ** 0.5
         for r, x in zip(rows, raw):
             assert abs(r["weight"] - x / norm) < 1e-9
+
+
+def test_records_out_of_time_order_are_kept(spark, sf001, scratch_dir):
+    """The topic as one file for each of its partitions, newest first, one file per micro-batch (made for the test)."""
+    landing = os.path.join(scratch_dir, "topic")
+    records = spark.read.parquet(os.path.join(sf001, "post_messages.parquet"))
+    for part in (records.where("kafka_partition >= 6"), records.where("kafka_partition < 6")):
+        for half in (part.where("arrived_at >= '2024-03-15'"), part.where("arrived_at < '2024-03-15'")):
+            half.coalesce(1).write.mode("append").parquet(landing)
+    stream = J.topic_stream(spark, landing, max_files_per_trigger=1)
+    out = [os.path.join(scratch_dir, n) for n in ("records", "ids", "counts")]
+    J.run_to_end(
+        [
+            J.start_record_copy(stream, out[0], f"{out[0]}-checkpoint", DRAIN),
+            J.start_post_dedupe(stream, out[1], f"{out[1]}-checkpoint", DRAIN),
+            J.start_hashtag_counts(stream, out[2], f"{out[2]}-checkpoint", DRAIN),
+        ]
+    )
+    assert _rows(spark.read.parquet(out[0]), ["msg_id"]) == _rows(records.distinct(), ["msg_id"])
+    ids = _rows(spark.read.parquet(out[1]), ["post_id"])
+    assert ids == _rows(batch.dedupe_replayed_posts(spark, sf001), ["post_id"])
+    counts = batch.A.post_tags(batch.cleaned_posts(spark, sf001)).groupBy("hashtag").agg(F.count("*").alias("n_posts"))
+    assert _rows(storage.read_newest(spark, out[2]), ["hashtag", "n_posts"]) == _rows(counts, ["hashtag", "n_posts"])

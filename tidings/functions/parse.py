@@ -22,34 +22,43 @@ RAW_SCHEMA = "text STRING, created_at STRING, geo STRUCT<coordinates: ARRAY<DOUB
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 # Variant schema names of JSON numbers.
-_NUMERIC_VARIANT = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
+NUMERIC_VARIANT = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
 # Three-letter English weekday, month, two-digit day, 24-hour time, a signed
 # four-digit offset and a four-digit year: the layout of raw created_at.
 POST_TIME_LAYOUT = (
     r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
     r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
-    r"[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+    r"[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}\z"
 )
 POST_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
+# Strict JSON, and the text that must follow a payload where nothing else does.
+_STRICT_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARKER = "end of payload"
+
 # ISO-8601 with a required fraction of 1 to 6 digits and a required zone.
 ISO_TIME_LAYOUT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+    r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 )
 
 
-def is_json_object(value: Column) -> Column:
-    """True when the text is exactly one JSON object (white space around it allowed).
+def is_one_json_value(value: Column) -> Column:
+    """True when the text is exactly one JSON value, by the strict grammar (double quotes, no NaN).
 
-    json_object_keys() is null for anything that is not a complete JSON object
-    (empty, cut off, a leading byte-order mark, null, numbers, strings, arrays);
-    the closing-brace test rejects trailing text after the object.
+    The text is read as the first element of an array that ends with a marker.
+    Anything before or after the value spoils the array, shifts the marker, or
+    is taken for further elements.
     """
-    return F.call_function("json_object_keys", value).isNotNull() & value.rlike(
-        r"\}[ \t\r\n]*$"
-    )
+    framed = F.concat(F.lit("["), value, F.lit(f',"{_MARKER}"]'))
+    elements = F.from_json(framed, "array<string>", _STRICT_OPTIONS)
+    return F.coalesce((F.size(elements) == 2) & (F.get(elements, 1) == _MARKER), F.lit(False))
+
+
+def is_json_object(value: Column) -> Column:
+    """True when the text is exactly one JSON object (white space around it allowed)."""
+    return F.coalesce(value.rlike(r"^[ \t\r\n]*\{"), F.lit(False)) & is_one_json_value(value)
 
 
 def reject_reason(value: Column) -> Column:
@@ -87,7 +96,7 @@ def json_number_array(raw_array: Column) -> Column:
     return F.transform(
         elements,
         lambda e: F.when(
-            F.call_function("schema_of_variant", e).rlike(_NUMERIC_VARIANT),
+            F.call_function("schema_of_variant", e).rlike(NUMERIC_VARIANT),
             F.call_function("variant_get", e, F.lit("$"), F.lit("double")),
         ),
     )

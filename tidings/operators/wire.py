@@ -12,21 +12,20 @@ the keys, their order and null values exactly as received.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions import parse as P
 from tidings.operators import posts as PO
 
-# Fields of a post on the cleaned and scored topics; nested values stay raw
-# JSON text and are typed separately.
-POST_SCHEMA = "text STRING, created_at STRING, geo_coordinates STRING, hashtags ARRAY<STRING>, sentiment STRING"
-GEO_SCHEMA = "lat DOUBLE, lon DOUBLE"
-SENTIMENT_SCHEMA = "polarity DOUBLE, subjectivity DOUBLE"
-
 # created_at as written to the cleaned topic: UTC, milliseconds and Z.
 ENCODED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
+# The serving table, declared here rather than derived from its rows.
+SERVING_SCHEMA = (
+    "msg_id BIGINT, pos INT, text STRING, hashtags ARRAY<STRING>, created_at TIMESTAMP, created_date DATE, "
+    "location STRUCT<lat: DOUBLE, lon: DOUBLE>, sentiment STRUCT<polarity: FLOAT, subjectivity: FLOAT>"
+)
 SERVING_COLUMNS = [
     "msg_id", "pos", "text", "hashtags", "created_at", "created_date", "location", "sentiment",
 ]
@@ -38,18 +37,29 @@ def _variant(value: Column) -> Column:
     return F.call_function("try_parse_json", value)
 
 
+def _kind(variant: Column, path: str) -> Column:
+    """Type name of the value at `path`; null where there is none."""
+    return F.call_function("schema_of_variant", F.call_function("try_variant_get", variant, F.lit(path), F.lit("variant")))
+
+
+def _typed(variant: Column, path: str, data_type: str) -> Column:
+    """The value at `path` if it is a JSON string (for string) or number (for double), else null."""
+    fits = _kind(variant, path).rlike(P.NUMERIC_VARIANT if data_type == "double" else "^STRING$")
+    return F.when(fits, F.call_function("try_variant_get", variant, F.lit(path), F.lit(data_type)))
+
+
+def post_string(post: Column, field: str) -> Column:
+    """A field of a post object; null unless it is a JSON string."""
+    return _typed(_variant(post), f"$.{field}", "string")
+
+
 def is_object_array(value: Column) -> Column:
     """True when the text is one JSON array whose elements are all objects ([] included)."""
     elements = F.call_function("try_variant_get", _variant(value), F.lit("$"), F.lit("array<variant>"))
     all_objects = F.forall(
         elements, lambda e: F.call_function("schema_of_variant", e).startswith("OBJECT")
     )
-    return (
-        F.from_json(value, "array<string>", _OPTS).isNotNull()
-        & value.rlike(r"^[ \t\r\n]*\[")
-        & value.rlike(r"\][ \t\r\n]*$")
-        & F.coalesce(all_objects, F.lit(False))
-    )
+    return value.rlike(r"^[ \t\r\n]*\[") & P.is_one_json_value(value) & F.coalesce(all_objects, F.lit(False))
 
 
 def is_post_record(value: Column) -> Column:
@@ -84,18 +94,28 @@ def unwrap(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def post_fields(post: Column) -> Column:
     """Struct of a post's typed fields: text, created_at, hashtags, lat, lon, polarity, subjectivity.
 
-    Sentiment is null when the post's sentiment is null or missing.
+    A missing value, or one of another JSON type, is null.  Sentiment is null
+    unless it is an object.
     """
-    f = F.from_json(post, POST_SCHEMA, _OPTS)
-    geo = F.from_json(f["geo_coordinates"], GEO_SCHEMA, _OPTS)
-    senti = F.from_json(f["sentiment"], SENTIMENT_SCHEMA, _OPTS)
+    v = _variant(post)
+    hashtags = F.transform(
+        F.call_function("try_variant_get", v, F.lit("$.hashtags"), F.lit("array<variant>")),
+        lambda e: _typed(e, "$", "string"),
+    )
+    sentiment = F.when(
+        _kind(v, "$.sentiment").startswith("OBJECT"),
+        F.struct(
+            _typed(v, "$.sentiment.polarity", "double").alias("polarity"),
+            _typed(v, "$.sentiment.subjectivity", "double").alias("subjectivity"),
+        ),
+    )
     return F.struct(
-        f["text"].alias("text"),
-        f["created_at"].alias("created_at"),
-        f["hashtags"].alias("hashtags"),
-        geo["lat"].alias("lat"),
-        geo["lon"].alias("lon"),
-        senti.alias("sentiment"),
+        _typed(v, "$.text", "string").alias("text"),
+        _typed(v, "$.created_at", "string").alias("created_at"),
+        hashtags.alias("hashtags"),
+        _typed(v, "$.geo_coordinates.lat", "double").alias("lat"),
+        _typed(v, "$.geo_coordinates.lon", "double").alias("lon"),
+        sentiment.alias("sentiment"),
     )
 
 
@@ -195,3 +215,8 @@ def encode_record(posts: DataFrame, post_col: str = "post") -> DataFrame:
 def decode_values(messages: DataFrame) -> DataFrame:
     """(msg_id, value): binary payloads decoded as UTF-8 text; other message columns dropped."""
     return messages.select("msg_id", F.col("value").cast("string").alias("value"))
+
+
+def read_serving(spark: SparkSession, table_path: str) -> DataFrame:
+    """The serving table by its declared schema, so an empty one reads back too."""
+    return spark.read.schema(SERVING_SCHEMA).parquet(table_path).select(*SERVING_COLUMNS)

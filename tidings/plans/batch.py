@@ -392,7 +392,7 @@ def unwrap_messages(spark: SparkSession, base: str) -> DataFrame:
 def parse_iso_time(spark: SparkSession, base: str) -> DataFrame:
     """Each scored post's created_at text and its parsed UTC instant."""
     posts = W.unwrap(_messages(spark, base, "scored_messages"))
-    raw = F.from_json(F.col("post"), W.POST_SCHEMA)["created_at"]
+    raw = W.post_string(F.col("post"), "created_at")
     return posts.select("msg_id", "pos", raw.alias("raw"), P.parse_iso_time(raw).alias("created_at"))
 
 
@@ -410,7 +410,7 @@ def encode_json(spark: SparkSession, base: str) -> DataFrame:
 
 def _enriched(spark: SparkSession, base: str) -> DataFrame:
     posts = W.unwrap(_messages(spark, base, "clean_messages"))
-    texts = posts.withColumn("text", F.from_json(F.col("post"), W.POST_SCHEMA)["text"])
+    texts = posts.withColumn("text", W.post_string(F.col("post"), "text"))
     scored = add_sentiment(texts, read_table(spark, base, "lexicon"), id_cols=["msg_id", "pos"])
     return scored.withColumn("post", W.with_sentiment(F.col("post"), F.col("polarity"), F.col("subjectivity")))
 
@@ -438,7 +438,7 @@ def store_posts(spark: SparkSession, base: str, serving_path: str, reject_path:
     PO.rejects(_messages(spark, base)).write.mode("overwrite").parquet(reject_path)
     rows = W.serving_from_posts(scored_posts(spark, base))
     rows.write.mode("overwrite").partitionBy("created_date").parquet(serving_path)
-    return spark.read.parquet(serving_path).select(*W.SERVING_COLUMNS)
+    return W.read_serving(spark, serving_path)
 
 
 def posts_to_serving_batch(spark: SparkSession, base: str) -> DataFrame:
@@ -451,13 +451,35 @@ def append_rows(rows: DataFrame, table_path: str) -> None:
     rows.write.mode("append").partitionBy("created_date").parquet(table_path)
 
 
+def build_serving(records: DataFrame, table_path: str, reject_path: str, build: int) -> DataFrame:
+    """Fill the serving table anew from all scored records; returns the new table.
+
+    Every build is complete in itself and replaces the one before, which stays
+    readable until the new one is written.  Rejected payloads replace the
+    rejects of the build before in the same way.
+    """
+    spark = records.sparkSession
+    bad = PO.distinct_records(records).withColumn("reason", W.record_reject_reason(F.col("value")))
+    ST.write_version(bad.where("reason IS NOT NULL"), reject_path, build)
+    ST.write_version(W.serving_rows(W.unwrap(records)), table_path, build, ["created_date"])
+    return ST.read_newest(spark, table_path, W.SERVING_SCHEMA).select(*W.SERVING_COLUMNS)
+
+
+def rebuild_serving_table(spark: SparkSession, base: str) -> DataFrame:
+    """The serving table after it was built twice from the whole scored topic."""
+    root = ST.fresh_path(spark, "serving_builds")
+    records = _messages(spark, base, "scored_messages")
+    build_serving(records, f"{root}/serving", f"{root}/rejects", 1)
+    return build_serving(records, f"{root}/serving", f"{root}/rejects", 2)
+
+
 def table_append(spark: SparkSession, base: str) -> DataFrame:
     """Append the scored-topic serving rows twice to an empty table and read it back."""
     path = ST.fresh_path(spark, "serving_append")
     rows = serving_projection(spark, base)
     append_rows(rows, path)
     append_rows(rows, path)
-    return spark.read.parquet(path).select(*W.SERVING_COLUMNS)
+    return W.read_serving(spark, path)
 
 
 # Topics and JSON Lines files.

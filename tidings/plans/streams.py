@@ -59,14 +59,14 @@ def index_posts_stream(spark: SparkSession, base: str) -> DataFrame:
     J.run_to_end(
         J.start_index_posts(_stream(spark, base, "scored_messages"), f"{root}/serving", f"{root}/rejects", f"{root}/_checkpoint", DRAIN)
     )
-    return spark.read.parquet(f"{root}/serving").select(*W.SERVING_COLUMNS)
+    return W.read_serving(spark, f"{root}/serving")
 
 
 def stream_hashtag_counts(spark: SparkSession, base: str) -> DataFrame:
     """Running posts per exact hashtag over the raw topic stream, after the last micro-batch."""
     root = ST.fresh_path(spark, "stream_hashtag_counts")
     J.run_to_end([J.start_hashtag_counts(_stream(spark, base, "post_messages"), f"{root}/counts", f"{root}/_checkpoint", DRAIN)])
-    return spark.read.parquet(f"{root}/counts").select("hashtag", "n_posts")
+    return ST.read_newest(spark, f"{root}/counts").select("hashtag", "n_posts")
 
 
 def stream_top_hashtags_sentiment(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +79,7 @@ def stream_top_hashtags_sentiment(spark: SparkSession, base: str) -> DataFrame:
             )
         ]
     )
-    stats = spark.read.parquet(f"{root}/stats")
+    stats = ST.read_newest(spark, f"{root}/stats")
     return A.rank_by_count(stats, "n_posts", "hashtag").select(
         "rank", "hashtag", "n_posts", "avg_polarity", "avg_subjectivity"
     )
@@ -112,7 +112,7 @@ def stream_raw_to_serving(spark: SparkSession, base: str) -> DataFrame:
             DRAIN,
         )
     )
-    return spark.read.parquet(f"{root}/serving").select(*W.SERVING_COLUMNS)
+    return W.read_serving(spark, f"{root}/serving")
 
 
 def request_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -48,3 +49,24 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written to a new folder and read back, which cuts its lineage and survives lost executors."""
     return write_and_read(df, fresh_path(df.sparkSession, name))
+
+
+def write_version(df: DataFrame, path: str, version: int, partition_by: list[str] | None = None) -> None:
+    """Write a full new version of the table at `path`; `version` is 0 or more and rises by one.
+
+    Versions take turns in two folders, so the one before stays whole while
+    the new one is written, and the table never holds more than two.  Writing
+    a version again after a failure replaces it.
+    """
+    writer = df.withColumn("version", F.lit(version).cast("long")).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/turn={version % 2}")
+
+
+def read_newest(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The newest version written to `path` by `write_version`; rows of older ones are skipped by row group."""
+    reader = spark.read.schema(f"{schema}, version BIGINT, turn INT") if schema else spark.read
+    rows = reader.parquet(path)
+    newest = rows.agg(F.max("version")).first()[0]
+    return rows.where(F.col("version") == F.lit(newest)).drop("version", "turn")

@@ -6,9 +6,10 @@ kafka_offset, arrived_at, value).  It comes from a Kafka topic
 (topic_stream); everything downstream is the same.
 
 Records delivered twice share a msg_id and are identical rows, including
-arrived_at.  Streams drop them with dropDuplicatesWithinWatermark on msg_id,
-keyed by broker time, so the dedupe state holds only records younger than
-the watermark delay instead of every msg_id ever seen.
+arrived_at.  Streams remember every msg_id and post id they have passed on, so
+no record is lost however late it arrives and no copy comes through.  This
+state grows with the topic; it lies in RocksDB on the executors' disks, spread
+over the shuffle partitions, and not in their memory.
 
 Delivery guarantees:
 
@@ -35,16 +36,19 @@ from tidings.operators import posts as PO
 from tidings.operators import search as S
 from tidings.operators import wire as W
 from tidings.operators.sentiment import add_sentiment
+from tidings.sources import storage as ST
 
 TOPIC_SCHEMA = "msg_id BIGINT, kafka_partition INT, kafka_offset BIGINT, arrived_at TIMESTAMP, value STRING"
 
-# How far behind the newest broker time a redelivered copy may arrive and
-# still be recognised; copies arrive a little after their original.
-REDELIVERY_DELAY = "1 day"
-# How long a replayed post id is remembered by the post dedupe stream.
-REPLAY_DELAY = "3 days"
+# Session setting of the state store, and the store that keeps state on disk.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # How late (in creation time) a post may arrive and still count in its hour.
 WINDOW_DELAY = "2 hours"
+# A post dated further than this after its arrival has a wrong clock and would
+# close every window too early; it is left out.
+CLOCK_SKEW = "1 hour"
 
 # msg_id of a Kafka record: partition * 2^44 + offset.
 _PARTITION_SHIFT = 1 << 44
@@ -72,9 +76,12 @@ def kafka_topic_stream(
     topic: str,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Topic records from a Kafka topic, as the same columns as topic_stream().
 
+    `options` go to the connector as they are, security settings for example.
+
     starting_offsets "latest" gives a first run only new records; "earliest"
     reads the whole history.  Later runs resume from their checkpoint either way.
     """
@@ -83,6 +90,7 @@ def kafka_topic_stream(
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .options(**(options or {}))
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
@@ -96,9 +104,15 @@ def kafka_topic_stream(
     )
 
 
-def distinct_stream_records(stream: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Drop redelivered copies (same msg_id) that arrive within `delay` of broker time."""
-    return stream.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["msg_id"])
+def _first_of_each(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each key, remembered for as long as the checkpoint lives."""
+    stream.sparkSession.conf.set(STATE_STORE_KEY, DISK_STATE_STORE)
+    return stream.dropDuplicates([key])
+
+
+def distinct_stream_records(stream: DataFrame) -> DataFrame:
+    """Each record once, whenever it and its redelivered copies arrive."""
+    return _first_of_each(stream, "msg_id")
 
 
 def cleaned_stream(records: DataFrame) -> DataFrame:
@@ -154,7 +168,7 @@ def start_score_posts(
         posts = valid.select(
             "msg_id", F.posexplode(W.post_objects(F.col("value"))).alias("pos", "post")
         ).withColumn("pos", F.col("pos").cast("int"))
-        posts = posts.withColumn("text", F.from_json(F.col("post"), W.POST_SCHEMA)["text"])
+        posts = posts.withColumn("text", W.post_string(F.col("post"), "text"))
         scored = add_sentiment(posts, lexicon, id_cols=["msg_id", "pos"]).persist()
         _write_batch(scored.select("msg_id", "pos", "text", "polarity", "subjectivity"), f"{out_path}/posts", batch_id)
         enriched = scored.withColumn("post", W.with_sentiment(F.col("post"), F.col("polarity"), F.col("subjectivity")))
@@ -191,8 +205,10 @@ def start_index_posts(
 
 
 def _overwrite_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, mode: str) -> StreamingQuery:
+    """Each micro-batch writes the whole table anew; read it with storage.read_newest."""
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        ST.write_version(batch, path, batch_id)
 
     return (
         df.writeStream.outputMode(mode)
@@ -232,14 +248,14 @@ def start_hashtag_sentiment(
     return _overwrite_sink(stats, out_path, f"{checkpoint_dir}/tag_sentiment", trigger, "complete")
 
 
-def start_post_dedupe(stream: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict, delay: str = REPLAY_DELAY) -> StreamingQuery:
-    """Each integer post id once: (post_id, msg_id), replays remembered for `delay` of broker time."""
+def start_post_dedupe(stream: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
+    """Each integer post id once: (post_id, msg_id)."""
     records = stream.where(P.is_json_object(F.col("value")))
     ids = records.select(
-        "msg_id", "arrived_at", P.json_integer(F.col("value"), "id BIGINT", "id").alias("post_id")
+        "msg_id", P.json_integer(F.col("value"), "id BIGINT", "id").alias("post_id")
     ).where(F.col("post_id").isNotNull())
     # Redelivered copies carry the same id, so one dedupe on the id covers them too.
-    first = ids.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["post_id"])
+    first = _first_of_each(ids, "post_id")
     return _file_sink(first.select("post_id", "msg_id"), out_path, f"{checkpoint_dir}/post_ids", trigger)
 
 
@@ -247,9 +263,10 @@ def start_hourly_windows(stream: DataFrame, out_path: str, checkpoint_dir: str,
     """Posts per one-hour window of creation time, emitted once the watermark closes the window.
 
     Posts whose creation time is behind the watermark when they arrive are
-    dropped; posts with no creation time never count.
+    dropped; posts with no creation time, or one well after their arrival, never count.
     """
-    posts = PO.clean_fields(PO.parse_valid(stream)).where(F.col("created_at").isNotNull())
+    posts = PO.clean_fields(PO.parse_valid(stream, ["arrived_at"]), ["arrived_at"])
+    posts = posts.where(F.col("created_at") <= F.col("arrived_at") + F.expr(f"INTERVAL {CLOCK_SKEW}"))
     # One watermark, on creation time, serves both stateful steps: copies of a
     # record share created_at, so they are dropped within the same delay.
     counts = (
@@ -336,7 +353,7 @@ def start_apply_features(
         posts = batch.where(W.is_post_record(F.col("value"))).select(
             "msg_id", F.posexplode(W.post_objects(F.col("value"))).alias("pos", "post")
         )
-        text = F.coalesce(F.from_json(F.col("post"), W.POST_SCHEMA)["text"], F.lit(""))
+        text = F.coalesce(W.post_string(F.col("post"), "text"), F.lit(""))
         terms = FE.document_terms(FE.preprocess(C.clean_text(text), stop_words))
         docs = posts.select("msg_id", F.col("pos").cast("int").alias("pos"), terms.alias("terms"))
         weights = FE.apply_idf(docs, vocabulary, ["msg_id", "pos"])
@@ -392,6 +409,19 @@ def start_message_sink(stream: DataFrame, topic_path: str, checkpoint_dir: str,
     return _file_sink(messages, topic_path, f"{checkpoint_dir}/messages", trigger)
 
 
+def start_kafka_sink(
+    stream: DataFrame, servers: str, topic: str, checkpoint_dir: str, trigger: dict, options: dict[str, str] | None = None
+) -> StreamingQuery:
+    """Send each distinct record's payload, keyless, to a Kafka topic.
+
+    Kafka takes a record again if a micro-batch is repeated after a failure;
+    readers drop such replays by post id.
+    """
+    messages = distinct_stream_records(stream).select(F.col("value").cast("string").alias("value"))
+    writer = messages.writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
+    return writer.options(**(options or {})).option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+
+
 def start_clean_batches(stream: DataFrame, out_path: str, reject_path: str, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
     """Cleaned posts (msg_id, batch_id, text) tagged with the micro-batch that wrote them.
 
