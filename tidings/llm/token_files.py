@@ -37,7 +37,7 @@ PARQUET_OPTIONS = {
     "parquet.block.size": str(16 << 20),
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "1000",
-    "compression": "zstd",
+    "compression": "snappy",
 }
 
 

@@ -31,7 +31,7 @@ _LETTERS = "a-zªµºß-öø-ÿ"
 _PIECES = re.compile(f"[{_LETTERS}]+|[^\\s{_LETTERS}]+")
 
 # Control characters that Python takes for white space and the tokenizer does not.
-_NOT_SPACE = re.compile("[\x1c-\x1f]")
+_NOT_SPACE = "\x1c\x1d\x1e\x1f"
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -40,6 +40,8 @@ def tokenizer_path(path: str | None = None) -> str:
 
 
 def _latin(text: str) -> bool:
+    if text.isascii():
+        return True
     try:
         text.encode("latin-1")
     except UnicodeEncodeError:
@@ -58,34 +60,40 @@ class PieceEncoder:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of new pieces; runs of letters are one word each, so they are encoded together."""
-        words = [p for p in pieces if p.isalpha()]
-        self.memo.update((p, self._ids(p).tobytes()) for p in pieces if not p.isalpha())
+    def _learn_words(self, words: list[str]) -> None:
+        """Remember the ids of new runs of letters; each is one word, so they are encoded together."""
         for i in range(0, len(words), LEARN_TOGETHER):
             part = words[i : i + LEARN_TOGETHER]
             ids = self._ids(" ".join(part))
             ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
             data = ids.tobytes()
-            self.memo.update((w, data[a:b]) for w, a, b in zip(part, [0, *ends], ends))
+            self.memo.update([(w, data[a:b]) for w, a, b in zip(part, [0, *ends], ends)])
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Remember the ids of new chunks of text that lie between white space."""
+        memo = self.memo
+        mixed = [c for c in chunks if not c.isalpha()]
+        # An apostrophe can join its neighbours into one token, so such chunks stay whole.
+        parts = {c: [c] if "'" in c else [c[:-1], c[-1]] if c[:-1].isalpha() else _PIECES.findall(c) for c in mixed}
+        new = {p for pieces in parts.values() for p in pieces}.union(chunks.difference(mixed)).difference(memo)
+        self._learn_words([p for p in new if p.isalpha()])
+        memo.update([(p, self._ids(p).tobytes()) for p in new if not p.isalpha()])
+        memo.update([(c, b"".join([memo[p] for p in pieces])) for c, pieces in parts.items()])
 
     def encode(self, text: str) -> bytes:
         """The ids of the whole text."""
-        if "<|" in text or not _latin(text) or _NOT_SPACE.search(text):
+        if "<|" in text or not _latin(text) or any(c in text for c in _NOT_SPACE):
             return self._ids(text).tobytes()
-        lowered = text.lower()
-        # An apostrophe can join its neighbours into one token, so words stay whole.
-        pieces = lowered.split() if "'" in lowered else _PIECES.findall(lowered)
-        try:
-            return b"".join(map(self.memo.__getitem__, pieces))
-        except KeyError:
-            distinct = set(pieces)
-            if len(self.memo) + len(distinct) > MEMO_PIECES:
+        chunks = text.lower().split()
+        new = set(chunks).difference(self.memo)
+        if new:
+            if len(self.memo) + len(new) > MEMO_PIECES:
                 self.memo.clear()
-            self._learn([p for p in distinct if p not in self.memo])
-            return b"".join(map(self.memo.__getitem__, pieces))
+                new = set(chunks)
+            self._learn(new)
+        return b"".join(map(self.memo.__getitem__, chunks))
 
 
 @lru_cache(maxsize=2)
