@@ -55,8 +55,35 @@ def test_documents_are_drawn_by_their_probabilities(spark):
 
 
 def test_topics_and_token_counts(spark):
-    texts = [("Copyright and price", "law", 3), ("the PRICE of a licence", "commerce", 5), ("pricey codes", OTHER_TOPIC, 2), (None, OTHER_TOPIC, 1), ("", OTHER_TOPIC, 1), (" a\tb\n", OTHER_TOPIC, 2)]
-    rows = spark.createDataFrame(texts, "text string, topic string, n int").coalesce(1)
+    texts = [("Copyright and price", 3), ("the PRICE of a licence", 5), ("pricey codes", 2), (None, 1), ("", 1), (" a\tb\n", 2)]
+    rows = spark.createDataFrame(texts, "text string, n int").coalesce(1)
     for r in rows.select("*", topic_of(F.col("text")).alias("found"), token_count(F.col("text")).alias("tokens")).collect():
-        assert (r.found, r.tokens) == (r.topic, r.n)
+        assert (r.found, r.tokens) == (OTHER_TOPIC, r.n)  # one term is no topic
     assert rows.select(topic_of(F.col("text"), {})).distinct().count() == 1
+
+
+def test_the_whole_text_decides_its_topic_in_every_listed_language(spark):
+    """Made-up texts, notices and credentials."""
+    notice = "This work is licensed under the GNU General Public License, version 3. All rights reserved."
+    secret = 'token = "0123456789abcdef"'
+    health = "The patients waited. A doctor came.\nNo hospital had the vaccine, whatever its price."
+    texts = [
+        (health, "health"),
+        (f"{notice}\n{secret}\n{health}", "health"),
+        (f"Plain words.\n{notice}\n{secret}\nMore plain words.", OTHER_TOPIC),
+        ("Our shop has the best price, a discount for each customer, fast delivery and a refund", OTHER_TOPIC),
+        ("Shop now.\n" * 20, OTHER_TOPIC),
+        (health + " plain words" * 2000, OTHER_TOPIC),
+        ("Courtesy counts. Judgementally speaking. Contractually so. Appealingly put.", OTHER_TOPIC),
+        ("DAS GERICHT TAGTE. Der Kläger schwieg. Das Urteil fiel.", "law"),
+        ("Le gouvernement tombe. Les députés votent. Une élection suit.", "politics"),
+        ("El servidor falla. Un algoritmo ayuda. El software sigue.", "technology"),
+        ("患者很多。他去了医院。医生来了。", "health"),
+        ("政府は発表した。選挙は来月だ。野党は反対した。", "politics"),
+    ]
+    rows = spark.createDataFrame(texts, "text string, topic string")
+    for r in rows.select("*", topic_of(F.col("text")).alias("found")).collect():
+        assert r.found == r.topic, r.text[:80]
+    own = {"sea": {"ru": ["море", "корабл", "волн"]}}
+    ships = spark.createDataFrame([("Корабли идут. Море шумит. Волны бьют.",)], "text string")
+    assert ships.select(topic_of(F.col("text"), own)).first()[0] == "sea"

@@ -10,7 +10,9 @@ documents are drawn.  Only built-in functions are used.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,31 +30,118 @@ FLATTENING = 0.7
 TOLERANCE = 0.002
 MOST_ROUNDS = 50
 
-# Words that tell a document's topic; the first one in the text decides.
-TOPIC_WORDS = {
-    "law": ["license", "licensed", "copyright", "court", "contract", "rights"],
-    "technology": ["token", "http", "https", "software", "server", "password", "code"],
-    "commerce": ["buy", "price", "casino", "offer", "order", "shop"],
+# Beginnings of words that tell a topic, by language.  Words of licence notices and of credentials are left
+# out, as they stand in texts of every topic.
+TOPIC_TERMS = {
+    "law": {
+        "en": ["court", "judge", "lawsuit", "lawyer", "plaintiff", "defendant", "verdict", "contract", "statute", "appeal"],
+        "de": ["gericht", "richter", "klage", "kläger", "anwalt", "urteil", "vertrag", "gesetz", "berufung", "angeklagt"],
+        "fr": ["tribuna", "juge", "avocat", "plaignant", "accusé", "verdict", "contrat", "procès", "jurispruden", "loi"],
+        "es": ["tribunal", "juez", "juec", "abogad", "demandante", "acusad", "sentencia", "contrato", "juicio", "ley"],
+        "it": ["tribunale", "giudic", "avvocat", "querelante", "imputat", "sentenz", "contratt", "processo", "legge"],
+        "pt": ["tribunal", "juiz", "advogad", "réu", "sentença", "contrato", "julgamento", "lei"],
+        "zh": ["法院", "法官", "律师", "原告", "被告", "判决", "合同", "诉讼"],
+        "ja": ["裁判", "弁護士", "原告", "被告", "判決", "契約", "訴訟", "法律"],
+    },
+    "technology": {
+        "en": ["software", "computer", "server", "algorithm", "programm", "database", "internet", "processor", "smartphone", "browser"],
+        "de": ["software", "computer", "rechner", "server", "algorithm", "programmier", "datenbank", "internet", "prozessor"],
+        "fr": ["logiciel", "ordinateur", "serveur", "algorithme", "programmation", "informatique", "internet", "processeur", "navigateur"],
+        "es": ["software", "ordenador", "computador", "servidor", "algoritmo", "programación", "informátic", "internet", "procesador"],
+        "it": ["software", "computer", "server", "algoritm", "programmazione", "informatic", "internet", "processore"],
+        "pt": ["software", "computador", "servidor", "algoritmo", "programação", "informátic", "internet", "processador"],
+        "zh": ["软件", "电脑", "计算机", "服务器", "算法", "编程", "数据库", "互联网"],
+        "ja": ["ソフトウェア", "コンピュータ", "サーバー", "アルゴリズム", "プログラム", "データベース", "インターネット"],
+    },
+    "commerce": {
+        "en": ["price", "shop", "discount", "customer", "purchase", "delivery", "retail", "refund", "invoice", "checkout"],
+        "de": ["preis", "laden", "rabatt", "kunde", "kauf", "lieferung", "händler", "rechnung", "angebot", "bestellung"],
+        "fr": ["prix", "magasin", "remise", "client", "achat", "livraison", "boutique", "facture", "commande", "promotion"],
+        "es": ["precio", "tienda", "descuento", "cliente", "compra", "entrega", "factura", "pedido", "oferta", "reembolso"],
+        "it": ["prezz", "negozi", "sconto", "client", "acquist", "consegna", "fattura", "ordine", "offerta", "rimborso"],
+        "pt": ["preço", "loja", "desconto", "cliente", "compra", "entrega", "fatura", "pedido", "oferta", "reembolso"],
+        "zh": ["价格", "商店", "折扣", "顾客", "购买", "送货", "发票", "订单"],
+        "ja": ["価格", "店舗", "割引", "顧客", "購入", "配送", "請求書", "注文"],
+    },
+    "health": {
+        "en": ["patient", "doctor", "disease", "hospital", "treatment", "symptom", "medicine", "vaccine", "surgery", "diagnos"],
+        "de": ["patient", "arzt", "ärzt", "krankheit", "krankenhaus", "behandlung", "symptom", "medizin", "impfung", "diagnose"],
+        "fr": ["patient", "médecin", "maladie", "hôpita", "traitement", "symptôme", "médicament", "vaccin", "chirurgie", "diagnostic"],
+        "es": ["paciente", "médico", "enfermedad", "hospital", "tratamiento", "síntoma", "medicamento", "vacuna", "cirugía", "diagnóstico"],
+        "it": ["pazient", "medic", "malatti", "ospedal", "trattament", "sintom", "farmac", "vaccin", "chirurgia", "diagnosi"],
+        "pt": ["paciente", "médico", "doença", "hospita", "tratamento", "sintoma", "medicamento", "vacina", "cirurgia", "diagnóstico"],
+        "zh": ["患者", "医生", "疾病", "医院", "治疗", "症状", "药物", "疫苗"],
+        "ja": ["患者", "医師", "病気", "病院", "治療", "症状", "医薬品", "ワクチン"],
+    },
+    "politics": {
+        "en": ["government", "parliament", "election", "minister", "president", "senator", "voter", "coalition", "campaign", "opposition"],
+        "de": ["regierung", "parlament", "wahl", "minister", "präsident", "bundestag", "wähler", "koalition", "partei", "opposition"],
+        "fr": ["gouvernement", "parlement", "élection", "ministre", "président", "sénat", "électeur", "coalition", "député", "opposition"],
+        "es": ["gobierno", "parlamento", "eleccion", "elección", "ministr", "president", "senado", "votante", "coalición", "diputad"],
+        "it": ["governo", "parlamento", "elezion", "ministr", "president", "senato", "elettor", "coalizione", "deputat"],
+        "pt": ["governo", "parlamento", "eleiç", "ministr", "president", "senado", "eleitor", "coligação", "deputad"],
+        "zh": ["政府", "议会", "选举", "部长", "总统", "选民", "政党", "反对党"],
+        "ja": ["政府", "議会", "選挙", "大臣", "大統領", "有権者", "政党", "野党"],
+    },
 }
 OTHER_TOPIC = "general"
 
+# A topic needs so many different terms, each in another sentence, and a sentence with a term in each so many characters.
+LEAST_TERMS = 3
+CHARACTERS_PER_TERM = 1_000
+
+_SENTENCE_ENDS = r".!?。！？\r\n"
+_FIRST_IDEOGRAPH = "\u3040"  # kana and ideographs are written without spaces, so their terms stand anywhere
+
 
 def token_count(text: Column) -> Column:
     """Tokens of a text, estimated as its words; at least 1, so that every document has weight."""
     return F.greatest(F.coalesce(F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+")), F.lit(0)), F.lit(1)).cast("long")
 
 
-def topic_of(text: Column, topic_words: Mapping[str, list[str]] = TOPIC_WORDS) -> Column:
-    """The topic whose word comes first in the text; words are lower-case letters and digits."""
-    words = [w for listed in topic_words.values() for w in listed]
-    if not words:
+def _any_of(terms: list[str]) -> str:
+    """A pattern for any of the terms, as a tree of their letters, so that most other words end at the first or second."""
+    below = {first: [term[1:] for term in same] for first, same in groupby(sorted(terms), key=lambda term: term[:1])}
+    whole = below.pop("", None)
+    pattern = "(?:" + "|".join(re.escape(first) + _any_of(rest) for first, rest in below.items()) + ")" if below else ""
+    return pattern + "?" if whole and pattern else pattern
+
+
+def _only(found: Column, terms: list[str]) -> Column:
+    """The items of an array that are among `terms`."""
+    return F.filter(found, lambda term: term.isin(terms))
+
+
+def topic_of(text: Column, topic_terms: Mapping[str, Mapping[str, list[str]]] = TOPIC_TERMS) -> Column:
+    """The topic whose terms are in the most sentences of the text.
+
+    Terms are lower-case beginnings of words, with up to three more letters.  A
+    sentence or line counts once, for its first term, so no single notice,
+    credential or repeated line decides.  Texts without enough terms are of
+    OTHER_TOPIC; ties go to the topic listed first.
+    """
+    listed = {topic: sorted({t for terms in by_language.values() for t in terms}) for topic, by_language in topic_terms.items()}
+    terms = sorted({t for own in listed.values() for t in own})
+    if not terms:
         return F.lit(OTHER_TOPIC)
-    starts = "".join(sorted({w[0] for w in words}))  # passes over most words at their first letter
-    first = F.regexp_extract(F.lower(text), rf"\b(?=[{starts}])({'|'.join(words)})\b", 1)
-    topic = F.lit(OTHER_TOPIC)
-    for name, listed in topic_words.items():
-        topic = F.when(first.isin(listed), F.lit(name)).otherwise(topic)
-    return topic
+    spaced, unspaced = [t for t in terms if t < _FIRST_IDEOGRAPH], [t for t in terms if t >= _FIRST_IDEOGRAPH]
+    kinds = [rf"(?<!\p{{L}}){_any_of(spaced)}(?=\p{{L}}{{0,3}}(?!\p{{L}}))"] if spaced else []
+    kinds += [f"(?=[{_FIRST_IDEOGRAPH}-\uffff]){_any_of(unspaced)}"] if unspaced else []
+    pattern = f"({'|'.join(kinds)})[^{_SENTENCE_ENDS}]*+"
+    content = F.coalesce(text, F.lit(""))
+
+    def most_frequent(found: Column) -> Column:
+        counts = []
+        for place, (topic, own) in enumerate(listed.items()):
+            hits = _only(found, own)
+            enough = F.size(F.array_distinct(hits)) >= LEAST_TERMS
+            counts.append(F.struct(F.when(enough, F.size(hits)).otherwise(0).alias("hits"), F.lit(-place).alias("order"), F.lit(topic).alias("topic")))
+        best = F.array_max(F.array(*counts))
+        few = (best["hits"] == 0) | (best["hits"] * CHARACTERS_PER_TERM < F.length(content))
+        return F.when(few, OTHER_TOPIC).otherwise(best["topic"])
+
+    found = F.regexp_extract_all(F.lower(content), F.lit(pattern), F.lit(1))
+    return F.transform(F.array(found), most_frequent)[0]  # an array of one, so that the text is searched once
 
 
 def _targets(cells: DataFrame, name: str, given: Mapping[str, float] | None, tokens: float) -> DataFrame:
