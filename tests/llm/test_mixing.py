@@ -31,6 +31,24 @@ def test_rake_reaches_every_target(spark):
         assert r.weight <= r.tokens
 
 
+def test_others_make_up_for_values_that_hold_less_than_their_share(spark):
+    """Made-up cells: topic x is asked for half of the kept tokens but holds a twentieth of all."""
+    rows = [(s, lang, t, n) for s in "ab" for lang in ("en", "de") for t, n in (("x", 50), ("y", 600), ("z", 350))]
+    cells = spark.createDataFrame(rows, "source string, language string, topic string, tokens long")
+    shares = {"source": {"a": 0.5, "b": 0.5}, "language": None, "topic": {"x": 0.5, "y": 0.25, "z": 0.25}}
+    fitted = rake(cells, shares, kept_tokens=0.6).collect()
+    kept = {(c, v): sum(r.weight for r in fitted if r[c] == v) for c in ("source", "language", "topic") for v in {r[c] for r in fitted}}
+    assert kept["topic", "x"] == pytest.approx(200, rel=0.01)
+    assert kept["topic", "y"] == pytest.approx(1100, rel=0.01)
+    assert kept["topic", "z"] == pytest.approx(1100, rel=0.01)
+    assert [kept[k] for k in (("source", "a"), ("source", "b"), ("language", "en"), ("language", "de"))] == pytest.approx([1200] * 4, rel=0.01)
+
+    only = rake(cells, {"source": {"a": 1.0}, "language": None, "topic": {"x": 1.0, "y": 1.0}}, kept_tokens=0.6).collect()
+    assert len(only) == len(rows)
+    for r in only:  # what the targets list holds less than the kept part, so all of it stays
+        assert r.weight == pytest.approx(r.tokens if r.source == "a" and r.topic in "xy" else 0, rel=0.01)
+
+
 def test_documents_are_drawn_by_their_probabilities(spark):
     """Made-up documents: one source holds a third of all, some columns are null, names clash."""
     docs = spark.range(6000).select(

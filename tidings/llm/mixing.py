@@ -145,15 +145,27 @@ def topic_of(text: Column, topic_terms: Mapping[str, Mapping[str, list[str]]] =
 
 
 def _targets(cells: DataFrame, name: str, given: Mapping[str, float] | None, tokens: float) -> DataFrame:
-    """(value, target): the tokens that each value of one column should keep."""
+    """(value, target): the tokens that each value of one column should keep, none more than it holds.
+
+    What a value lacks for its share is dealt to the others by their shares,
+    so that the targets sum to `tokens` if the cells hold as many.
+    """
+    spark = cells.sparkSession
     held = cells.groupBy(name).agg(F.sum("tokens").alias("held"))
     if given is None:
-        wish = held.select(F.col(name), F.pow("held", F.lit(FLATTENING)).alias("wish"))
+        wishes = held.withColumn("wish", F.pow("held", F.lit(FLATTENING)))
     else:
-        listed = cells.sparkSession.createDataFrame(list(given.items()), f"{name} string, wish double")
-        wish = held.join(listed, name, "left").select(name, F.coalesce("wish", F.lit(0.0)).alias("wish"))
-    total = wish.agg(F.sum("wish").alias("all_wishes"))
-    return wish.join(F.broadcast(total)).select(name, (F.col("wish") / F.col("all_wishes") * tokens).alias("target"))
+        wishes = held.join(spark.createDataFrame(list(given.items()), f"{name} string, wish double"), name)
+    wishes = storage.stored(wishes, "wishes")
+    rate = 0.0  # tokens for each unit of a wish; it rises until all are dealt
+    while True:
+        short = F.col("wish") * rate >= F.col("held")
+        sums = wishes.agg(F.sum(F.when(short, F.col("held"))).alias("spent"), F.sum(F.when(~short, F.col("wish"))).alias("open")).first()
+        higher = (tokens - (sums.spent or 0)) / sums.open if sums.open else rate
+        if higher <= rate * (1 + 1e-9):
+            break
+        rate = higher
+    return wishes.select(name, F.least(F.col("wish") * rate, F.col("held")).alias("target"))
 
 
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | None], kept_tokens: float = KEPT_TOKENS) -> DataFrame:
@@ -161,21 +173,28 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | None], ke
 
     A target maps values to shares, which are rescaled to sum to one; values
     that it does not list get nothing.  None stands for the natural shares,
-    flattened.  Where targets ask for more than there is, cells are kept whole
-    and the sums come as close as the rounds bring them.
+    flattened.  A value that holds less than its share is kept whole, and the
+    others make up for it.  If the cells that all targets list hold less than
+    the kept part, they are kept whole.
     """
     spark = cells.sparkSession
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         return storage.write_and_read(df, storage.fresh_path(spark, name))
 
-    tokens = cells.agg(F.sum("tokens")).first()[0] or 0
-    wishes = {name: stored(_targets(cells, name, given, tokens * kept_tokens), "targets") for name, given in targets.items()}
-    fitted = cells.withColumn("weight", F.col("tokens") * F.lit(float(kept_tokens)))
+    wanted = F.lit(True)
+    for name, given in targets.items():
+        if given is not None:
+            wanted &= F.coalesce(F.col(name).isin([value for value, share in given.items() if share > 0]), F.lit(False))
+    tokens, open_tokens = (n or 0 for n in cells.agg(F.sum("tokens"), F.sum(F.when(wanted, F.col("tokens")))).first())
+    kept = min(tokens * kept_tokens, open_tokens)
+    wishes = {name: _targets(cells.where(wanted), name, given, kept) for name, given in targets.items()}
+    wishes = {name: stored(wish, "targets") for name, wish in wishes.items()}
+    fitted = cells.withColumn("weight", F.when(wanted, F.col("tokens") * F.lit(float(kept_tokens))).otherwise(0.0))
     for _ in range(MOST_ROUNDS if tokens else 0):
         before = fitted.withColumnRenamed("weight", "before")
         for name, wish in wishes.items():
-            sums = fitted.groupBy(name).agg(F.sum("weight").alias("held")).join(wish, name)
+            sums = fitted.groupBy(name).agg(F.sum("weight").alias("held")).join(wish, name, "left")
             scaled = F.col("weight") * F.coalesce(F.try_divide("target", "held"), F.lit(0.0))
             fitted = fitted.join(sums, name).select(*targets, "tokens", F.least(scaled, F.col("tokens")).alias("weight"))
             fitted = stored(fitted, "cells")
