@@ -105,3 +105,10 @@ def test_the_whole_text_decides_its_topic_in_every_listed_language(spark):
     own = {"sea": {"ru": ["море", "корабл", "волн"]}}
     ships = spark.createDataFrame([("Корабли идут. Море шумит. Волны бьют.",)], "text string")
     assert ships.select(topic_of(F.col("text"), own)).first()[0] == "sea"
+
+
+def test_scripts_without_spaces_count_by_letters(spark):
+    texts = [("患者去了医院", 6), ("GPU の 値段は 3000 円", 7), ("ภาษาไทย", 2), ("𠀀𠀁", 2), ("naïve café", 2), ("한국어 문장", 2)]
+    rows = spark.createDataFrame(texts, "text string, n int")
+    for r in rows.select("*", token_count(F.col("text")).alias("tokens")).collect():
+        assert r.tokens == r.n, r.text

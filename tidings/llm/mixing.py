@@ -93,10 +93,18 @@ CHARACTERS_PER_TERM = 1_000
 _SENTENCE_ENDS = r".!?。！？\r\n"
 _FIRST_IDEOGRAPH = "\u3040"  # kana and ideographs are written without spaces, so their terms stand anywhere
 
+_IDEOGRAPHS = r"\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"  # and kana
+_UNSPACED_LETTERS = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+
 
 def token_count(text: Column) -> Column:
-    """Tokens of a text, estimated as its words; at least 1, so that every document has weight."""
-    return F.greatest(F.coalesce(F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+")), F.lit(0)), F.lit(1)).cast("long")
+    """Tokens of a text, estimated as its words; at least 1, so that every document has weight.
+
+    Scripts without spaces count by their letters: each ideograph or kana is a
+    token, and so are up to four letters of Thai, Lao, Burmese or Khmer.
+    """
+    pattern = f"[^{WHITE_SPACE}{_IDEOGRAPHS}{_UNSPACED_LETTERS}]+|[{_IDEOGRAPHS}]|[{_UNSPACED_LETTERS}]{{1,4}}"
+    return F.greatest(F.coalesce(F.regexp_count(text, F.lit(pattern)), F.lit(0)), F.lit(1)).cast("long")
 
 
 def _any_of(terms: list[str]) -> str:
