@@ -135,3 +135,12 @@ def test_components_of_a_long_chain(spark):
 def test_empty_tables(docs):
     none = docs.where("false")
     assert mark_copies(none).count() == near_copy_groups(none).count() == drop_near_copies(none).count() == 0
+
+
+def test_odd_ids_cost_no_unrelated_document(spark):
+    """Made-up documents: null ids, and one id with two different texts."""
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in ("ant", "bee", "cat", "dog"))
+    rows = [(1, a), (None, a), (None, b), (2, a), (2, c), (3, c), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted(((r.doc_id or 0, r.text) for r in drop_near_copies(docs).collect()))
+    assert left == [(0, b), (0, d), (1, a), (2, c)]

@@ -198,6 +198,13 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     return units.repartition(*unit).sortWithinPartitions(*unit, "key").mapInArrow(join, "a long, b long")
 
 
+def _with_roots(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """`distinct`, one row per `fingerprint`, with `root`: the smallest fingerprint that each is connected to."""
+    roots = smallest_connected(link_fingerprints(distinct.select("fingerprint"), max_distance))
+    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left")
+    return rooted.select(*(distinct[c] for c in distinct.columns), F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_copy_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -218,10 +225,7 @@ def near_copy_groups(
     distinct = printed.groupBy("fingerprint").agg(F.min("id").alias("least_id"))
     distinct = storage.write_and_read(distinct, storage.fresh_path(spark, "distinct_fingerprints"))
 
-    roots = smallest_connected(link_fingerprints(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")
-    )
+    rooted = _with_roots(distinct, max_distance)
     components = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = rooted.join(components, "root").select("fingerprint", "component_id")
     return printed.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
@@ -234,11 +238,17 @@ def drop_near_copies(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """`docs` with one document of each group of near copies, the one with the smallest id.
+    """`docs` with exactly one row of each group of near copies, the one with the smallest id.
 
-    Rows that repeat an id are the same document and stay together.  If all
-    ids of a group are null, its rows stay.
+    Null ids come last.  Of rows that also repeat the id, or of a group without
+    ids, one stays.
     """
-    groups = near_copy_groups(docs, id_col, text_col, shingle_words, max_distance)
-    dropped = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("dropped_id"))
-    return docs.join(dropped.distinct(), F.col(id_col).eqNullSafe(F.col("dropped_id")), "left_anti")
+    rows = docs.select(
+        F.struct("*").alias("document"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint"), F.monotonically_increasing_id().alias("row")
+    )
+    rows = storage.stored(rows, "fingerprinted_documents")  # row numbers hold only once they are written
+    doc_id = F.col("document")[id_col]
+    first = F.min(F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), "row")).alias("first")
+    distinct = storage.stored(rows.groupBy("fingerprint").agg(first), "distinct_fingerprints")
+    kept = _with_roots(distinct, max_distance).groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
