@@ -142,6 +142,13 @@ def test_accepted_plus_rejected_is_every_record(spark, sf001):
     assert n_bad > 0
 
 
+def test_rejects_are_read_from_a_written_table(spark, sf001):
+    rejected = batch.reject_records(spark, sf001)
+    assert all("/rejects-" in path for path in rejected.inputFiles())
+    expected = PO.rejects(batch._messages(spark, sf001))
+    assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_parse_json_keeps_every_record(spark, sf001):
     parsed = batch.parse_json_report(spark, sf001)
     rejected = batch.reject_records(spark, sf001).select("msg_id")

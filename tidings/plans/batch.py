@@ -119,8 +119,8 @@ def extract_hashtags_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reject_records(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct records whose payload is not exactly one JSON object, with a reason."""
-    return PO.rejects(_messages(spark, base))
+    """The reject table, as written: distinct records whose payload is not exactly one JSON object, with a reason."""
+    return ST.stored(PO.rejects(_messages(spark, base)), "rejects")
 
 
 def sentiment_scores(spark: SparkSession, base: str) -> DataFrame:
