@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import exact_copies, languages, mixing, packing, simhash, token_files, toxicity, url_rules, vector_search, warc
+from tidings.llm import exact_copies, filter_audit, languages, mixing, packing, simhash, token_files, toxicity, url_rules, vector_search, warc
 from tidings.sources import storage
 from tidings.sources.tables import read_table
 
@@ -96,3 +96,30 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     index = warc.write_index(warc.write_archives(pages, folder), folder)
     records = warc.read_records(warc.find_captures(pages, index, folder), folder)
     return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, alone and in every order.
+
+    The filters: A too few words, B too repetitive, C too many capitals, D
+    symbols of markup or code, E a copy of a document with a smaller id.
+    """
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    read = docs.select("doc_id", "source", text.alias("text"), words.alias("words"))
+    capitals = F.length(F.regexp_replace("text", "[^A-Z]+", ""))
+    judged = read.select(
+        "doc_id",
+        "source",
+        (F.size("words") < 50).alias("short"),
+        (100 * F.size(F.array_distinct("words")) < 65 * F.size("words")).alias("repetitive"),
+        (100 * capitals > 5 * F.length("text")).alias("shouting"),
+        F.col("text").rlike(r"[#$%&*|]").alias("symbols"),
+        F.unhex(F.sha2("text", 256)).alias("digest"),
+    )
+    judged = storage.stored(judged, "judged_documents")  # texts are read once; all else uses the short columns
+    good, toxic = (F.max(F.coalesce(F.col(name) == 1, F.lit(False))).alias(name) for name in ("quality", "toxic"))
+    labelled = filter_audit.later_copies(judged, "doc_id", "digest").join(labels.groupBy("doc_id").agg(good, toxic), "doc_id", "left")
+    failures = {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("shouting"), "D": F.col("symbols"), "E": F.col("later_copy")}
+    return filter_audit.audit_filters(labelled, failures, F.col("source"), {"good": F.col("quality"), "toxic": F.col("toxic")})
