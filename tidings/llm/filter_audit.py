@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 MOST_FILTERS = 5  # their subsets fill a 32-bit word
 WORD_BITS = 1 << MOST_FILTERS
@@ -43,6 +45,16 @@ def positional_counts(words: np.ndarray) -> np.ndarray:
     return counts
 
 
+@arrow_udf(StructType([StructField("words", IntegerType()), StructField("distinct", IntegerType())]))
+def word_counts(texts: pa.Array) -> pa.Array:
+    """Words of each text, parted by ASCII white space, and how many of them differ; null counts as empty."""
+    counts = []
+    for text in texts:
+        words = (text.as_py() or "").encode("utf-8").split()  # bytes: only ASCII white space parts words
+        counts.append({"words": len(words), "distinct": len(set(words))})
+    return pa.array(counts, pa.struct([("words", pa.int32()), ("distinct", pa.int32())]))
+
+
 def later_copies(rows: DataFrame, id_col: str, content_col: str) -> DataFrame:
     """`rows` with `later_copy`: another row with a smaller id has the same content.
 

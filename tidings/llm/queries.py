@@ -106,14 +106,13 @@ def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     text = F.coalesce("text", F.lit(""))
-    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    read = docs.select("doc_id", "source", text.alias("text"), words.alias("words"))
+    read = docs.select("doc_id", "source", text.alias("text"), filter_audit.word_counts(text).alias("count"))
     capitals = F.length(F.regexp_replace("text", "[^A-Z]+", ""))
     judged = read.select(
         "doc_id",
         "source",
-        (F.size("words") < 50).alias("short"),
-        (100 * F.size(F.array_distinct("words")) < 65 * F.size("words")).alias("repetitive"),
+        (F.col("count.words") < 50).alias("short"),
+        (100 * F.col("count.distinct") < 65 * F.col("count.words")).alias("repetitive"),
         (100 * capitals > 5 * F.length("text")).alias("shouting"),
         F.col("text").rlike(r"[#$%&*|]").alias("symbols"),
         F.unhex(F.sha2("text", 256)).alias("digest"),
