@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import exact_copies, filter_audit, languages, mixing, packing, simhash, token_files, toxicity, url_rules, vector_search, warc
+from tidings.llm import exact_copies, filter_audit, languages, mixing, packing, simhash, token_files, toxicity, url_rules, vector_codes, vector_search, warc
 from tidings.sources import storage
 from tidings.sources.tables import read_table
 
@@ -122,3 +122,10 @@ def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     labelled = filter_audit.later_copies(judged, "doc_id", "digest").join(labels.groupBy("doc_id").agg(good, toxic), "doc_id", "left")
     failures = {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("shouting"), "D": F.col("symbols"), "E": F.col("later_copy")}
     return filter_audit.audit_filters(labelled, failures, F.col("source"), {"good": F.col("quality"), "toxic": F.col("toxic")})
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector as eight codes of four bits, with its error and that of its label."""
+    coded, codebooks = vector_codes.compress_vectors(read_table(spark, sf_dir, "embeddings"))
+    digest = F.lit(vector_codes.codebook_digest(codebooks))
+    return coded.select(F.col("id").alias("vec_id"), F.lower(F.hex("codes")).alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
