@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import exact_copies, filter_audit, languages, mixing, packing, simhash, token_files, toxicity, url_rules, vector_codes, vector_search, warc
+from tidings.llm import exact_copies, filter_audit, languages, minhash, mixing, packing, simhash, token_files, toxicity, url_rules, vector_codes, vector_search, warc
 from tidings.sources import storage
 from tidings.sources.tables import read_table
 
@@ -129,3 +129,10 @@ def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     coded, codebooks = vector_codes.compress_vectors(read_table(spark, sf_dir, "embeddings"))
     digest = F.lit(vector_codes.codebook_digest(codebooks))
     return coded.select(F.col("id").alias("vec_id"), F.lower(F.hex("codes")).alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of texts that share four fifths of their word pairs, and whether it stays for its group."""
+    groups = minhash.near_copy_groups(read_table(spark, sf_dir, "documents"), shingle_words=2)
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+    return groups.select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), "component_id", kept.alias("kept"))
