@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pytest
 
 from tidings.llm import minhash, queries
 
@@ -58,10 +57,8 @@ def made_up_texts(seed):
     return [(3 * i, text) for i, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize("leaders", [16, 1])
-def test_groups_against_all_pairs(spark, monkeypatch, leaders):
-    monkeypatch.setattr(minhash, "LEADERS", leaders)
-    rows = made_up_texts(leaders)
+def test_groups_against_all_pairs(spark):
+    rows = made_up_texts(16)
     df = spark.createDataFrame([(*row, "x", 1) for row in rows], "doc_id long, text string, digest string, node int").repartition(5)
     found = minhash.near_copy_groups(df, shingle_words=2)
     assert sorted(map(tuple, found.collect())) == plain_groups(rows, 2, 80)

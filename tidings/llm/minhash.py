@@ -12,8 +12,8 @@ costs about as many comparisons as it has members:
 
 1. Each node is compared with one promising partner, the smallest node of its
    keys.  That joins nearly all of each group.
-2. Keys whose nodes are still in several groups are settled completely: some of
-   their nodes are compared with all nodes of other groups and then leave the
+2. Keys whose nodes are still in several groups are settled completely: leaders
+   of each group are compared with all nodes of the others and then leave the
    key, until no key has two groups left.
 
 A comparison starts with set sizes and with a byte of each minhash, which rules
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,8 @@ SIMILARITY = 80  # percent of the shingles of both sets that they share
 HALF = 2
 MISSED = 1e-4
 
-# Nodes of a key that are compared with all others in the first complete turn; four times as many in each later one.
-LEADERS = 16
+# Nodes of each group under a key that are compared with other groups: one in the first turn, then so many times more.
+MORE_LEADERS = 64
 
 # Documents fetched by broadcasting their keys; more are fetched by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -106,6 +107,19 @@ def signature(text: Column, shingle_words: int, halves: int) -> Column:
     return of(text)
 
 
+def tensored_keys(nodes: DataFrame, halves: int) -> DataFrame:
+    """(key, node): each left half key of a node combined with each right one."""
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (batch.column(i).flatten().to_numpy().view(np.uint64).reshape(-1, halves) for i in (1, 2))
+            keys = (left[:, :, None] * _MIX + right[:, None, :]) * _MIX
+            whose = np.repeat(batch.column(0).to_numpy(), halves * halves)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64).ravel()), pa.array(whose)], ["key", "node"])
+
+    return nodes.select("node", "left", "right").mapInArrow(combine, "key long, node long")
+
+
 def _agreeing(a: Column, b: Column) -> Column:
     """How many bytes of two sketches are equal."""
 
@@ -142,14 +156,14 @@ class _Comparison:
         self.docs, self.nodes, self.shingle_words, self.similarity = docs, nodes, shingle_words, similarity
 
     def promising(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs (a, b) that sizes and sketches don't rule out."""
+        """The distinct `pairs` of nodes a and b that sizes and sketches don't rule out."""
         about = [self.nodes.select(F.col("node").alias(side), F.struct("n_shingles", "sketch").alias(f"of_{side}")) for side in "ab"]
-        sized = pairs.select("a", "b").distinct().join(about[0], "a").join(about[1], "b")
+        sized = pairs.distinct().join(about[0], "a").join(about[1], "b")
         sizes = [F.col(f"of_{side}.n_shingles") for side in "ab"]
         near = sized.where(100 * F.least(*sizes) >= self.similarity * F.greatest(*sizes))
         # Similar sets agree on most minhashes; half of what is expected leaves out one pair in 10^8.
         agreeing = _agreeing(F.col("of_a.sketch"), F.col("of_b.sketch"))
-        return near.where(200 * agreeing >= self.similarity * F.length("of_a.sketch")).select("a", "b")
+        return near.where(200 * agreeing >= self.similarity * F.length("of_a.sketch")).select(pairs.columns)
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose whole sets are similar."""
@@ -170,7 +184,7 @@ def _node_groups(comparison: _Comparison, keyed: DataFrame) -> DataFrame:
     first = keyed.groupBy("key").agg(F.min("node").alias("a"))
     pairs = comparison.promising(keyed.join(first, "key").where("a < node").select("a", F.col("node").alias("b")))
     links = comparison.links(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
-    leaders = LEADERS
+    leaders = 1
     while True:
         groups = smallest_connected(links)
         rooted = keyed.select("key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
@@ -178,16 +192,25 @@ def _node_groups(comparison: _Comparison, keyed: DataFrame) -> DataFrame:
         keyed = storage.stored(rooted.join(several, "key", "left_semi"), "open_keys")
         if keyed.isEmpty():
             return groups
-        # One node of each group, or of a few groups together: a large group takes one place beside the small ones.
-        place = F.pmod(F.xxhash64("root", F.lit(leaders)), F.lit(leaders))
-        chosen = keyed.groupBy("key", place.alias("place")).agg(F.min(F.struct("node", "root")).alias("first"))
-        chosen = storage.stored(chosen.select("key", F.col("first.node").alias("leader"), F.col("first.root").alias("leader_root")), "leaders")
+        place = F.pmod(F.xxhash64("node", F.lit(leaders)), F.lit(leaders))
+        chosen = keyed.groupBy("key", F.col("root").alias("leader_root"), place.alias("place")).agg(F.min("node").alias("leader"))
+        chosen = storage.stored(chosen.drop("place"), "leaders")
         apart = keyed.join(chosen, "key").where("root <> leader_root")
-        pairs = apart.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        links = links.union(comparison.links(comparison.promising(pairs)))
+        ends = F.struct("node", "root"), F.struct(F.col("leader").alias("node"), F.col("leader_root").alias("root"))
+        pairs = apart.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
+        pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b"))
+        pairs = storage.stored(comparison.promising(pairs), "promising_pairs")
+        # One pair of each two groups joins most that belong together; what is still apart then is compared in full.
+        one = pairs.groupBy("root_a", "root_b").agg(F.min(F.struct("a", "b")).alias("first")).select("first.*")
+        links = links.union(comparison.links(one))
+        joined = smallest_connected(links)
+        root_a, root_b = (joined.select(F.col("node").alias(f"root_{side}"), F.col("root").alias(f"now_{side}")) for side in "ab")
+        now = pairs.join(root_a, "root_a", "left").join(root_b, "root_b", "left")
+        still = now.where(F.coalesce("now_a", "root_a") != F.coalesce("now_b", "root_b")).select("a", "b").join(one, ["a", "b"], "left_anti")
+        links = links.union(comparison.links(still))
         done = chosen.select("key", F.col("leader").alias("node"))
         keyed = keyed.join(done, ["key", "node"], "left_anti")
-        leaders *= 4
+        leaders *= MORE_LEADERS
 
 
 def near_copy_groups(
@@ -212,8 +235,7 @@ def near_copy_groups(
     nodes = rows.where("n_shingles > 0").groupBy("digest").agg(first).select(F.monotonically_increasing_id().alias("node"), "digest", "first.*")
     nodes = storage.stored(nodes, "shingle_sets")  # node numbers hold only once they are written
 
-    keys = F.flatten(F.transform("left", lambda a: F.transform("right", lambda b: F.xxhash64(a, b))))
-    keyed = nodes.select("node", F.explode(keys).alias("key"))
+    keyed = tensored_keys(nodes, halves)
     shared = keyed.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1")
     keyed = storage.stored(keyed.join(shared, "key", "left_semi"), "shared_keys")
 
