@@ -33,6 +33,8 @@ PAYLOADS = [
     ('{"a": 1}, {"b": 2}', False),
     ('{"a": 1}}', False),
     ('{"a": 1} trailing', False),
+    ('{"a":1},"end of payload"]', False),
+    ('{"a":1},"end of payload"] and more', False),
     ("{'a': 1}", False),
     ('{"a": NaN}', False),
 ]

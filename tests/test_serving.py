@@ -9,6 +9,7 @@ import pytest
 
 from tidings.operators import wire as W
 from tidings.plans import batch
+from tidings.sources import storage
 
 TOPIC = "msg_id long, value string"
 
@@ -48,3 +49,12 @@ def test_rebuilt_table_holds_only_the_last_build(spark, sf001):
     want = batch.serving_projection(spark, sf001)
     cols = ["msg_id", "pos", "text", "created_at", "created_date", "location", "sentiment"]
     assert found.select(cols).orderBy("msg_id", "pos").collect() == want.select(cols).orderBy("msg_id", "pos").collect()
+
+
+def test_empty_build_leaves_no_old_rows(spark, scratch_dir):
+    table, rejects = os.path.join(scratch_dir, "serving"), os.path.join(scratch_dir, "rejects")
+    full = spark.createDataFrame([(1, '{"text": "a"}'), (2, "not json")], TOPIC)
+    assert batch.build_serving(full, table, rejects, 0).count() == 1
+    assert batch.build_serving(full.where("msg_id > 2"), table, rejects, 1).count() == 0
+    assert storage.read_newest(spark, rejects).count() == 0
+    assert batch.build_serving(full, table, rejects, 2).count() == 1

@@ -33,9 +33,8 @@ POST_TIME_LAYOUT = (
 )
 POST_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
-# Strict JSON, and the text that must follow a payload where nothing else does.
+# Strict JSON.
 _STRICT_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARKER = "end of payload"
 
 # ISO-8601 with a required fraction of 1 to 6 digits and a required zone.
 ISO_TIME_LAYOUT = (
@@ -47,13 +46,15 @@ ISO_TIME_LAYOUT = (
 def is_one_json_value(value: Column) -> Column:
     """True when the text is exactly one JSON value, by the strict grammar (double quotes, no NaN).
 
-    The text is read as the first element of an array that ends with a marker.
-    Anything before or after the value spoils the array, shifts the marker, or
-    is taken for further elements.
+    The text is read as the first element of an array that ends with the text's
+    own hash, which no text holds but by a chance of one in 2^64.  Anything
+    before or after the value spoils the array, shifts the hash, or is taken for
+    further elements.
     """
-    framed = F.concat(F.lit("["), value, F.lit(f',"{_MARKER}"]'))
+    marker = F.xxhash64(value).cast("string")
+    framed = F.concat(F.lit("["), value, F.lit(',"'), marker, F.lit('"]'))
     elements = F.from_json(framed, "array<string>", _STRICT_OPTIONS)
-    return F.coalesce((F.size(elements) == 2) & (F.get(elements, 1) == _MARKER), F.lit(False))
+    return F.coalesce((F.size(elements) == 2) & (F.get(elements, 1) == marker), F.lit(False))
 
 
 def is_json_object(value: Column) -> Column:

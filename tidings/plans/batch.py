@@ -15,9 +15,11 @@ from tidings.functions import parse as P
 from tidings.operators import analytics as A
 from tidings.operators import features as FE
 from tidings.operators import geo as G
+from tidings.operators import influence as I
 from tidings.operators import quality as Q
 from tidings.operators import search as S
 from tidings.operators import sketches as SK
+from tidings.operators import topics as TO
 from tidings.operators import wire as W
 from tidings.operators import posts as PO
 from tidings.operators.sentiment import add_sentiment
@@ -188,30 +190,40 @@ def search_tokens(spark: SparkSession, base: str) -> DataFrame:
     return S.post_search_tokens(cleaned_posts(spark, base))
 
 
-def _terms(spark: SparkSession, base: str) -> DataFrame:
+def store_search_index(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """Write the prefix term table to `path`, partitioned by field and sorted by term, for searches to read.
+
+    A search then reads the row groups that can hold its terms.
+    """
+    terms = S.prefix_terms(search_tokens(spark, base)).repartitionByRange("field", "term").sortWithinPartitions("field", "term")
+    return ST.write_and_read(terms, path, ["field"]).select("msg_id", "field", "term")
+
+
+def _terms(spark: SparkSession, base: str, index_path: str | None) -> DataFrame:
+    """The kept search index at `index_path`, or the terms worked out anew."""
+    if index_path:
+        return spark.read.parquet(index_path).select("msg_id", "field", "term")
     return S.prefix_terms(search_tokens(spark, base))
 
 
 def prefix_terms(spark: SparkSession, base: str) -> DataFrame:
-    """Build the prefix term table, write it partitioned by field, and read it back."""
-    path = ST.fresh_path(spark, "prefix_terms")
-    return ST.write_and_read(_terms(spark, base), path, ["field"]).select("msg_id", "field", "term")
+    """Build the search index in a new folder and read it back."""
+    return store_search_index(spark, base, ST.fresh_path(spark, "search_index"))
 
 
-def search_text(spark: SparkSession, base: str) -> DataFrame:
+def search_text(spark: SparkSession, base: str, index_path: str | None = None) -> DataFrame:
     """(query_id, msg_id) for every text request and every post it finds."""
-    return S.prefix_search(_requests(spark, base, "text"), _terms(spark, base))
+    return S.prefix_search(_requests(spark, base, "text"), _terms(spark, base, index_path))
 
 
-def search_hashtags(spark: SparkSession, base: str) -> DataFrame:
+def search_hashtags(spark: SparkSession, base: str, index_path: str | None = None) -> DataFrame:
     """(query_id, msg_id) for every hashtag request and every post it finds."""
-    return S.prefix_search(_requests(spark, base, "hashtags"), _terms(spark, base))
+    return S.prefix_search(_requests(spark, base, "hashtags"), _terms(spark, base, index_path))
 
 
-def search_hits_per_request(spark: SparkSession, base: str) -> DataFrame:
+def search_hits_per_request(spark: SparkSession, base: str, index_path: str | None = None) -> DataFrame:
     """Number of posts each request finds in its field, 0 included."""
-    requests = _requests(spark, base)
-    return S.hits_per_request(requests, S.prefix_search(requests, _terms(spark, base)))
+    return S.hits_per_request(_requests(spark, base), _terms(spark, base, index_path))
 
 
 def hashtag_exact_match(spark: SparkSession, base: str) -> DataFrame:
@@ -230,6 +242,16 @@ def search_ranked_hits(spark: SparkSession, base: str) -> DataFrame:
     return S.ranked_search(_requests(spark, base), search_tokens(spark, base), 10)
 
 
+def saved_search_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The first new post that answers each request after it was made; a replay of an old post is not new."""
+    requests = _requests(spark, base)
+    new_posts = dedupe_replayed_posts(spark, base).select(
+        F.col("first_msg_id").alias("msg_id"), "post_id", F.col("first_arrived_at").alias("arrived_at")
+    )
+    terms = S.asked_only(_terms(spark, base, None), requests).join(new_posts, "msg_id")
+    return S.first_answers(requests, terms.select("field", "term", "post_id", "arrived_at"))
+
+
 def filtered_text_search(
     spark: SparkSession,
     base: str,
@@ -298,6 +320,15 @@ def top_mentions(spark: SparkSession, base: str) -> DataFrame:
     return Q.mention_counts(PO.raw_posts(_messages(spark, base)), 20)
 
 
+def account_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Every account's influence, by who mentions whom in the raw texts."""
+    records = PO.distinct_records(_messages(spark, base)).where(P.is_json_object(F.col("value")))
+    posts = records.select(
+        W.post_string(F.col("value"), "user.screen_name").alias("screen_name"), P.parse_fields(F.col("value"))["text"].alias("raw_text")
+    )
+    return I.account_influence(I.mention_links(posts))
+
+
 # Text features.
 
 
@@ -345,6 +376,16 @@ def tfidf_transform(spark: SparkSession, base: str) -> DataFrame:
     return FE.apply_idf(docs, FE.fit_idf(docs), ["msg_id"]).select("msg_id", "term", "tf", "weight")
 
 
+def learn_topics(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """(msg_id, topic) of every post with terms, and (topic, rank, term, weight): what each topic is about."""
+    return TO.learn_topics(_post_corpus(spark, base))
+
+
+def learn_post_topics(spark: SparkSession, base: str) -> DataFrame:
+    """The topic of every post with terms, of 20 learned from all posts."""
+    return learn_topics(spark, base)[0].select("msg_id", "topic")
+
+
 def clean_documents(spark: SparkSession, base: str) -> DataFrame:
     """The post text cleaner applied to the shared documents table."""
     return read_table(spark, base, "documents").select("doc_id", C.clean_text(F.col("text")).alias("clean"))
@@ -473,6 +514,27 @@ def rebuild_serving_table(spark: SparkSession, base: str) -> DataFrame:
     return build_serving(records, f"{root}/serving", f"{root}/rejects", 2)
 
 
+def rescore_table(table_path: str, lexicon: DataFrame) -> DataFrame:
+    """Give every row of the serving table at table_path the scores of the present lexicon; returns the new table.
+
+    The texts are scored as stored.  All else stays as it was, and the old
+    version stays readable until the new one is written.
+    """
+    spark = lexicon.sparkSession
+    rows = ST.read_newest(spark, table_path, W.SERVING_SCHEMA)
+    scores = [F.col(name).cast("float").alias(name) for name in ("polarity", "subjectivity")]
+    scored = add_sentiment(rows, lexicon, id_cols=["msg_id", "pos"]).withColumn("sentiment", F.struct(*scores))
+    ST.write_version(scored.select(*W.SERVING_COLUMNS), table_path, ST.newest_version(spark, table_path) + 1, ["created_date"])
+    return ST.read_newest(spark, table_path, W.SERVING_SCHEMA).select(*W.SERVING_COLUMNS)
+
+
+def rescore_serving_table(spark: SparkSession, base: str) -> DataFrame:
+    """The serving table of the scored topic, with its scores replaced by those of the lexicon table."""
+    root = ST.fresh_path(spark, "rescored")
+    build_serving(_messages(spark, base, "scored_messages"), f"{root}/serving", f"{root}/rejects", 0)
+    return rescore_table(f"{root}/serving", read_table(spark, base, "lexicon"))
+
+
 def table_append(spark: SparkSession, base: str) -> DataFrame:
     """Append the scored-topic serving rows twice to an empty table and read it back."""
     path = ST.fresh_path(spark, "serving_append")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidings.operators import analytics as A
 from tidings.operators import features as FE
 from tidings.operators import posts as PO
+from tidings.operators import quality as Q
 from tidings.operators import search as S
 from tidings.operators import wire as W
 from tidings.sources import storage as ST
@@ -92,6 +93,13 @@ def stream_dedupe_posts(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{root}/ids").select("post_id", "msg_id")
 
 
+def stream_late_replay(spark: SparkSession, base: str) -> DataFrame:
+    """New posts, replays and late replays per arrival day, from the raw topic stream."""
+    root = ST.fresh_path(spark, "arrivals")
+    J.run_to_end([J.start_arrival_log(_stream(spark, base, "post_messages"), f"{root}/log", f"{root}/_checkpoint", DRAIN)])
+    return Q.replay_days(spark.read.parquet(f"{root}/log"))
+
+
 def stream_hourly_windows(spark: SparkSession, base: str) -> DataFrame:
     """Hourly creation-time windows closed by a watermark, over the raw topic stream."""
     root = ST.fresh_path(spark, "stream_hourly_windows")

@@ -56,17 +56,28 @@ def write_version(df: DataFrame, path: str, version: int, partition_by: list[str
 
     Versions take turns in two folders, so the one before stays whole while
     the new one is written, and the table never holds more than two.  Writing
-    a version again after a failure replaces it.
+    a version again after a failure replaces it.  The number of the newest one
+    is kept beside the table, so that an empty version counts too.
     """
     writer = df.withColumn("version", F.lit(version).cast("long")).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/turn={version % 2}")
+    number = df.sparkSession.range(1).select(F.lit(version).cast("long").alias("version")).coalesce(1)
+    number.write.mode("overwrite").parquet(f"{path}-versions/turn={version % 2}")
+
+
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The number of the newest version written to `path` by `write_version`."""
+    return spark.read.schema("version BIGINT, turn INT").parquet(f"{path}-versions").agg(F.max("version")).first()[0]
 
 
 def read_newest(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The newest version written to `path` by `write_version`; rows of older ones are skipped by row group."""
+    """The newest version written to `path` by `write_version`.
+
+    Only its own folder is read, so the next version can be made from it.
+    """
     reader = spark.read.schema(f"{schema}, version BIGINT, turn INT") if schema else spark.read
-    rows = reader.parquet(path)
-    newest = rows.agg(F.max("version")).first()[0]
-    return rows.where(F.col("version") == F.lit(newest)).drop("version", "turn")
+    newest = newest_version(spark, path)
+    own = (F.col("turn") == F.lit(newest % 2)) & (F.col("version") == F.lit(newest))
+    return reader.parquet(path).where(own).drop("version", "turn")

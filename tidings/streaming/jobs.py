@@ -259,6 +259,17 @@ def start_post_dedupe(stream: DataFrame, out_path: str, checkpoint_dir: str, tri
     return _file_sink(first.select("post_id", "msg_id"), out_path, f"{checkpoint_dir}/post_ids", trigger)
 
 
+def start_arrival_log(stream: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
+    """(msg_id, post_id, arrived_at) of each distinct record with an integer post id, appended once.
+
+    Which record of a post came first is decided when the log is read, so a
+    record that is read late corrects what an earlier one seemed to be.
+    """
+    records = distinct_stream_records(stream).where(P.is_json_object(F.col("value")))
+    ids = records.select("msg_id", P.json_integer(F.col("value"), "id BIGINT", "id").alias("post_id"), "arrived_at")
+    return _file_sink(ids.where(F.col("post_id").isNotNull()), out_path, f"{checkpoint_dir}/arrivals", trigger)
+
+
 def start_hourly_windows(stream: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict, delay: str = WINDOW_DELAY) -> StreamingQuery:
     """Posts per one-hour window of creation time, emitted once the watermark closes the window.
 
