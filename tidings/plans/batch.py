@@ -203,7 +203,7 @@ def _terms(spark: SparkSession, base: str, index_path: str | None) -> DataFrame:
     """The kept search index at `index_path`, or the terms worked out anew."""
     if index_path:
         return spark.read.parquet(index_path).select("msg_id", "field", "term")
-    return S.prefix_terms(search_tokens(spark, base))
+    return S.prefix_terms(ST.stored(search_tokens(spark, base), "search_tokens"))
 
 
 def prefix_terms(spark: SparkSession, base: str) -> DataFrame:
