@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import uuid
 import zlib
 from bisect import bisect_left, bisect_right
@@ -40,6 +41,9 @@ BLOCK_LINES = 1_000
 # Uncompressed bytes of one archive file, after which a task starts another.
 FILE_BYTES = 1 << 30
 
+# Bytes of records that one task reads, or fewer where tasks are free.
+TASK_BYTES = 64 << 20
+
 CAPTURED = "1970-01-01T00:00:00Z"  # pages without a time of capture
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -278,5 +282,9 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                     records, size = [], 0
             yield _table(records, schema)
 
-    places = captures.select("path", "offset", "length").repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    # Spark would size the tasks by these few numbers, not by the records behind them.
+    places = storage.stored(captures.select("path", "offset", "length"), "record_places")
+    size = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(captures.sparkSession.sparkContext.defaultParallelism, math.ceil(size / TASK_BYTES))
+    places = places.repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset")
     return places.mapInArrow(read, RECORD_SCHEMA)
