@@ -19,6 +19,7 @@ from tidings.operators import influence as I
 from tidings.operators import quality as Q
 from tidings.operators import search as S
 from tidings.operators import sketches as SK
+from tidings.operators import spelling as SP
 from tidings.operators import topics as TO
 from tidings.operators import wire as W
 from tidings.operators import posts as PO
@@ -242,6 +243,18 @@ def search_ranked_hits(spark: SparkSession, base: str) -> DataFrame:
     return S.ranked_search(_requests(spark, base), search_tokens(spark, base), 10)
 
 
+def search_phrase(spark: SparkSession, base: str) -> DataFrame:
+    """Posts that hold the words of a text request side by side, and how often."""
+    texts = search_tokens(spark, base).where(F.col("field") == "text")
+    return S.phrase_search(_requests(spark, base, "text"), S.word_positions(ST.stored(texts, "search_tokens")))
+
+
+def hashtag_fuzzy_match(spark: SparkSession, base: str) -> DataFrame:
+    """The hashtags within two typing errors of each hashtag request."""
+    counts = ST.stored(SP.spelling_counts(cleaned_posts(spark, base)), "tag_spellings")
+    return SP.similar_tags(_requests(spark, base, "hashtags"), counts)
+
+
 def saved_search_alerts(spark: SparkSession, base: str) -> DataFrame:
     """The first new post that answers each request after it was made; a replay of an old post is not new."""
     requests = _requests(spark, base)
@@ -292,6 +305,12 @@ def geo_within_km(spark: SparkSession, base: str) -> DataFrame:
     return G.within_circles(cleaned_posts(spark, base), _areas(spark, base))
 
 
+def geo_nearest_posts(spark: SparkSession, base: str) -> DataFrame:
+    """The ten posts nearest to the centre of each circle area."""
+    located = ST.stored(cleaned_posts(spark, base).select("msg_id", "lat", "lon"), "post_places")
+    return G.nearest_posts(located, _areas(spark, base), 10)
+
+
 def area_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Posts and mean sentiment inside every named area."""
     return G.area_sentiment(scored_posts(spark, base), _areas(spark, base))

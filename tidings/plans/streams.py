@@ -16,6 +16,7 @@ from tidings.operators import features as FE
 from tidings.operators import posts as PO
 from tidings.operators import quality as Q
 from tidings.operators import search as S
+from tidings.operators import sessions as SE
 from tidings.operators import wire as W
 from tidings.sources import storage as ST
 from tidings.sources.tables import read_table, table_path
@@ -100,6 +101,13 @@ def stream_late_replay(spark: SparkSession, base: str) -> DataFrame:
     return Q.replay_days(spark.read.parquet(f"{root}/log"))
 
 
+def account_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each account's sessions of activity, from the raw topic stream."""
+    root = ST.fresh_path(spark, "account_sessions")
+    J.run_to_end([J.start_account_log(_stream(spark, base, "post_messages"), f"{root}/log", f"{root}/_checkpoint", DRAIN)])
+    return SE.account_sessions(spark.read.parquet(f"{root}/log"))
+
+
 def stream_hourly_windows(spark: SparkSession, base: str) -> DataFrame:
     """Hourly creation-time windows closed by a watermark, over the raw topic stream."""
     root = ST.fresh_path(spark, "stream_hourly_windows")

@@ -34,6 +34,7 @@ from tidings.operators import features as FE
 from tidings.operators import geo as G
 from tidings.operators import posts as PO
 from tidings.operators import search as S
+from tidings.operators import sessions as SE
 from tidings.operators import wire as W
 from tidings.operators.sentiment import add_sentiment
 from tidings.sources import storage as ST
@@ -270,6 +271,15 @@ def start_arrival_log(stream: DataFrame, out_path: str, checkpoint_dir: str, tri
     return _file_sink(ids.where(F.col("post_id").isNotNull()), out_path, f"{checkpoint_dir}/arrivals", trigger)
 
 
+def start_account_log(stream: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
+    """(msg_id, user_id, created_at, post_id) of each distinct record of an account, appended once.
+
+    Sessions are worked out when the log is read, so a late record can extend
+    a session or join two, however long ago they ended.
+    """
+    return _file_sink(SE.account_records(distinct_stream_records(stream)), out_path, f"{checkpoint_dir}/accounts", trigger)
+
+
 def start_hourly_windows(stream: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict, delay: str = WINDOW_DELAY) -> StreamingQuery:
     """Posts per one-hour window of creation time, emitted once the watermark closes the window.
 
