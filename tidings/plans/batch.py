@@ -14,8 +14,10 @@ from tidings.functions import clean as C
 from tidings.functions import parse as P
 from tidings.operators import analytics as A
 from tidings.operators import features as FE
+from tidings.operators import fields as FI
 from tidings.operators import geo as G
 from tidings.operators import influence as I
+from tidings.operators import keywords as K
 from tidings.operators import quality as Q
 from tidings.operators import search as S
 from tidings.operators import sketches as SK
@@ -255,6 +257,20 @@ def hashtag_fuzzy_match(spark: SparkSession, base: str) -> DataFrame:
     return SP.similar_tags(_requests(spark, base, "hashtags"), counts)
 
 
+def daily_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """The ten words most typical of each UTC day, compared with the whole period."""
+    stop_words = FE.stop_word_list(read_table(spark, base, "stop_words"))
+    dated = cleaned_posts(spark, base).where(F.col("created_at").isNotNull())
+    words = K.distinct_words(FE.remove_stopwords(FE.tokenize(F.col("text")), stop_words))
+    posts = dated.select(P.utc_date(F.col("created_at")).alias("day"), words.alias("words"))
+    return K.typical_words(ST.stored(posts, "words_by_day"), "day", 10)
+
+
+def index_all_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Every field found in the raw posts, declared or not, from the stored table that keeps them all."""
+    return FI.field_catalogue(ST.stored(FI.whole_posts(_messages(spark, base)), "whole_posts"))
+
+
 def saved_search_alerts(spark: SparkSession, base: str) -> DataFrame:
     """The first new post that answers each request after it was made; a replay of an old post is not new."""
     requests = _requests(spark, base)
@@ -554,6 +570,37 @@ def rescore_serving_table(spark: SparkSession, base: str) -> DataFrame:
     return rescore_table(f"{root}/serving", read_table(spark, base, "lexicon"))
 
 
+def repair_serving(records: DataFrame, table_path: str) -> DataFrame:
+    """Make the serving table at table_path hold each row of the scored records once; returns what was mended.
+
+    One row per created_date of the mended table: n_posts, n_missing (rows
+    added) and n_extra (rows removed: further copies, and rows that the records
+    don't give).  A row that was altered counts as one of each.  Undated posts
+    share a row.  A table without damage is not written again.
+    """
+    spark = records.sparkSession
+    wanted = ST.stored(W.serving_rows(W.unwrap(records)).select(*W.SERVING_COLUMNS), "wanted_rows")
+    held = ST.read_newest(spark, table_path, W.SERVING_SCHEMA)
+    rest = [name for name in W.SERVING_COLUMNS if name not in ("msg_id", "pos", "created_date")]
+
+    def marked(rows: DataFrame, is_wanted: int) -> DataFrame:
+        mark = F.lit(is_wanted).cast("long")
+        return rows.select("msg_id", "pos", "created_date", F.xxhash64(*rest).alias("content"), mark.alias("wanted"), (1 - mark).alias("held"))
+
+    rows = marked(wanted, 1).union(marked(held, 0)).groupBy("msg_id", "pos", "created_date", "content")
+    rows = rows.agg(F.sum("wanted").alias("wanted"), F.sum("held").alias("held"))
+    surplus = F.col("held") - F.col("wanted")
+    days = rows.groupBy("created_date").agg(
+        F.sum("wanted").alias("n_posts"),
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("n_missing"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("n_extra"),
+    )
+    days = ST.stored(days, "repairs")
+    if not days.where("n_missing + n_extra > 0").isEmpty():
+        ST.write_version(wanted, table_path, ST.newest_version(spark, table_path) + 1, ["created_date"])
+    return days.where("n_posts > 0")
+
+
 def table_append(spark: SparkSession, base: str) -> DataFrame:
     """Append the scored-topic serving rows twice to an empty table and read it back."""
     path = ST.fresh_path(spark, "serving_append")
