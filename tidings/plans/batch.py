@@ -25,6 +25,7 @@ from tidings.operators import spelling as SP
 from tidings.operators import topics as TO
 from tidings.operators import wire as W
 from tidings.operators import posts as PO
+from tidings.operators.learned_sentiment import learn_sentiment
 from tidings.operators.sentiment import add_sentiment
 from tidings.sources import storage as ST
 from tidings.sources import topics as TP
@@ -421,6 +422,15 @@ def learn_post_topics(spark: SparkSession, base: str) -> DataFrame:
     return learn_topics(spark, base)[0].select("msg_id", "topic")
 
 
+def learn_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each post is positive, learned from the words of the posts that the lexicon scores."""
+    terms = FE.document_terms(FE.preprocess(F.col("text"), _stop_words(spark, base)))
+    # Scores are stored before stemming, which would otherwise work them out many times over.
+    scored = ST.stored(scored_posts(spark, base), "scored_posts")
+    posts = ST.stored(scored.select("msg_id", "polarity", terms.alias("terms")), "scored_terms")
+    return learn_sentiment(posts)[0].select("msg_id", "p_positive")
+
+
 def clean_documents(spark: SparkSession, base: str) -> DataFrame:
     """The post text cleaner applied to the shared documents table."""
     return read_table(spark, base, "documents").select("doc_id", C.clean_text(F.col("text")).alias("clean"))
