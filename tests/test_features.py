@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +92,11 @@ def test_preprocessed_words_are_stems_of_kept_tokens(spark, sf001):
     for m in stems:
         assert stems[m] == [stem(t) for t in kept[m]]
         assert pre[m] == " ".join(stems[m])
+
+
+def test_each_word_of_a_batch_is_stemmed_once(monkeypatch):
+    asked = []
+    monkeypatch.setattr(FE.porter, "stem", lambda word: asked.append(word) or word[:3])
+    tokens = pa.array([["x"], ["running", "runs", "running"], None, [], ["runs", None]], pa.list_(pa.string()))[1:]
+    assert FE._stem_arrays.func(tokens).to_pylist() == [["run", "run", "run"], None, [], ["run", None]]
+    assert sorted(asked) == ["running", "runs"]
