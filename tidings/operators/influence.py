@@ -52,9 +52,9 @@ def account_influence(links: DataFrame, damping: float = DAMPING, tolerance: flo
     while scores.where(F.col("added") > F.lit(tolerance) * F.col("score")).limit(1).count():
         for _ in range(STEPS_AT_ONCE):
             moving = scores.where("added > 0").select(F.col("handle").alias("source"), "added")
-            received = passed.join(moving, "source").groupBy(F.col("target").alias("handle")).agg(F.sum(F.col("added") * F.col("part")).alias("received"))
+            received = passed.join(moving.hint("merge"), "source").groupBy(F.col("target").alias("handle")).agg(F.sum(F.col("added") * F.col("part")).alias("received"))
             added = F.coalesce("received", F.lit(0.0))
-            scores = scores.join(received, "handle", "left").select("handle", "n_mentioned_by", (F.col("score") + added).alias("score"), added.alias("added"))
+            scores = scores.join(received.hint("merge"), "handle", "left").select("handle", "n_mentioned_by", (F.col("score") + added).alias("score"), added.alias("added"))
         scores = storage.stored(scores, "scores")
     total = scores.agg(F.sum("score")).first()[0]
     return scores.select("handle", "n_mentioned_by", (F.col("score") / F.lit(total or 1.0)).alias("score"))
