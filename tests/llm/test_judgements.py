@@ -46,6 +46,17 @@ def test_toxic_documents_are_found(spark):
     assert toxicity.score_toxicity(docs.where("false"), model).count() == 0
 
 
+def test_every_labelled_document_teaches(spark):
+    """Each document is one made-up word that no other has, so only those learned from can be told apart."""
+    rng = random.Random(3)
+    words = sorted({"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(12_000)}, key=lambda w: w[::-1])
+    docs = spark.createDataFrame([(i, w, "en") for i, w in enumerate(words)], "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 AS int) AS toxic")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
+    ranked = sorted(scores, key=lambda i: (scores[i], rng.random()))
+    assert sum(i % 2 for i in ranked[len(ranked) // 2 :]) > 0.75 * len(ranked) / 2
+
+
 def test_archives_round_trip(spark, scratch_dir):
     long = "<p>élan</p>" * 30
     html = [None, "", "short", "short", long, long, "x" * 200_000, long + "\r\n\r\n", long]
