@@ -64,6 +64,36 @@ def test_groups_against_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == plain_groups(rows, 2, 80)
 
 
+def test_nearly_similar_texts_are_not_compared_in_pairs(spark, monkeypatch):
+    base = [f"w{i}" for i in range(120)]
+    draw, rows, compared = random.Random(4), [(0, " ".join(base))], []
+    for i in range(1, 161):  # made-up texts: half are similar to the first, half not quite, and hardly any to each other
+        words = list(base)
+        for place in range(draw.randrange(10), 120, 24 if i % 2 else 12):
+            words[place] = f"own{i}-{place}"
+        rows.append((i, " ".join(words)))
+    store = minhash.storage.stored
+
+    def stored(df, name):
+        found = store(df, name)
+        if name == "near_copy_candidates":
+            compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(minhash.storage, "stored", stored)
+    found = minhash.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+    assert sorted(map(tuple, found.collect())) == plain_groups(rows, 2, 80)
+    assert sum(compared) < 4 * len(rows)
+
+
+def test_parities_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    values = rng.integers(0, 1 << 64, 900, dtype=np.uint64)
+    for a, b in ((values[:400], values[20:410]), (values[:800], values[100:]), (values[:0], values[:3])):
+        differ = len(np.setxor1d(a, b))
+        assert 0 < np.bitwise_count((minhash.parities(a) ^ minhash.parities(b)).view(np.uint64)).sum() <= differ
+
+
 def test_query_marks_one_of_each_group(spark, scratch_dir):
     rows = [(5, "a b c d"), (2, "A b  c d"), (9, None), (7, ""), (1, "e f"), (1, "e f")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")

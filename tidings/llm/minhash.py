@@ -10,14 +10,16 @@ Documents that share a key may be similar.  Equal sets are one node from the
 start.  Then nodes are linked in two steps, so that a large group of near copies
 costs about as many comparisons as it has members:
 
-1. Each node is compared with one promising partner, the smallest node of its
-   keys.  That joins nearly all of each group.
-2. Keys whose nodes are still in several groups are settled completely: leaders
-   of each group are compared with all nodes of the others and then leave the
-   key, until no key has two groups left.
-
-A comparison starts with set sizes and with a byte of each minhash, which rules
-out nearly all chance pairs; what is left is decided on the whole texts.
+1. Each node is compared with the smallest nodes of its keys.  That joins nearly
+   all of each group.
+2. Nodes of keys that still hold several groups are settled completely, by their
+   rarest shingles.  Two similar sets share one of those, while sets that are
+   not quite similar mostly differ in them, however many keys they share.  Under
+   each shingle, only nodes outside its largest group look for partners.
+
+A comparison starts with what is known without the texts: set sizes, a byte of
+each minhash, and parities, which tell in how many shingles two sets differ at
+least.  What is left is decided on the whole texts.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +47,8 @@ SIMILARITY = 80  # percent of the shingles of both sets that they share
 HALF = 2
 MISSED = 1e-4
 
-# Nodes of each group under a key that are compared with other groups: one in the first turn, then so many times more.
-MORE_LEADERS = 64
+# A set's shingles are dealt over so many places, and each place tells whether it got an odd number.  A multiple of 64.
+PARITIES = 1024
 
 # Documents fetched by broadcasting their keys; more are fetched by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -84,25 +88,37 @@ def min_hashes(shingles: np.ndarray, functions: int) -> np.ndarray:
     return least
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each of PARITIES places, set if an odd number of the shingles falls there."""
+    places = (shingles % np.uint64(PARITIES)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=PARITIES) & 1).astype(np.uint8)).view(np.int64)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    """Each row of a table of 64-bit numbers as a list of longs."""
+    starts = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(starts, np.ascontiguousarray(rows).view(np.int64).ravel())
+
+
 def signature(text: Column, shingle_words: int, halves: int) -> Column:
-    """Struct of a text's set size and digest, a byte of each minhash, and its left and right half keys."""
+    """Struct of a text's set size and digest, its parities, a byte of each minhash, and its left and right half keys."""
 
-    @arrow_udf("struct<n_shingles: int, digest: binary, sketch: binary, left: array<long>, right: array<long>>")
+    @arrow_udf("struct<n_shingles: int, digest: binary, parities: array<long>, sketch: binary, left: array<long>, right: array<long>>")
     def of(texts: pa.Array) -> pa.Array:
         sizes, digests, hashes = [], [], np.zeros((len(texts), 2 * halves * HALF), dtype=np.uint64)
+        odd = np.zeros((len(texts), PARITIES // 64), dtype=np.int64)
         for i, text in enumerate(texts):
             shingles = shingle_set(text.as_py(), shingle_words)
             sizes.append(len(shingles))
             digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-            hashes[i] = min_hashes(shingles, hashes.shape[1])
+            hashes[i], odd[i] = min_hashes(shingles, hashes.shape[1]), parities(shingles)
         sketches = [row.tobytes() for row in ((hashes * _MIX) >> _TOP_BYTE).astype(np.uint8)]
         keys = np.zeros((len(texts), 2 * halves), dtype=np.uint64) + np.arange(2 * halves, dtype=np.uint64)
         for i in range(HALF):
             keys = keys * _MIX + hashes[:, i::HALF]
-        starts = np.arange(len(texts) + 1, dtype=np.int32) * halves
-        sides = [pa.ListArray.from_arrays(starts, np.ascontiguousarray(side).view(np.int64).ravel()) for side in (keys[:, :halves], keys[:, halves:])]
-        columns = [pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()), *sides]
-        return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "sketch", "left", "right"])
+        columns = [pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), _lists(odd), pa.array(sketches, pa.binary())]
+        columns += [_lists(keys[:, :halves]), _lists(keys[:, halves:])]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "parities", "sketch", "left", "right"])
 
     return of(text)
 
@@ -131,6 +147,28 @@ def _agreeing(a: Column, b: Column) -> Column:
     return of(a, b)
 
 
+def _may_be_similar(a: str, b: str, similarity: int) -> Column:
+    """Whether two sets can be similar enough, by the sizes and parities in the structs `a` and `b`.
+
+    Sets differ in a shingle at least for each place whose parities differ, and
+    for each shingle that one has more than the other.
+    """
+    sizes = [F.col(f"{side}.n_shingles").cast("long") for side in (a, b)]
+    odd = [F.bit_count(F.get(f"{a}.parities", i).bitwiseXOR(F.get(f"{b}.parities", i))) for i in range(PARITIES // 64)]
+    differ = F.greatest(reduce(add, odd), F.abs(sizes[0] - sizes[1]))
+    return 100 * (sizes[0] + sizes[1] - differ) >= similarity * (sizes[0] + sizes[1] + differ)
+
+
+def _shingles(text: Column, shingle_words: int) -> Column:
+    """A text's distinct shingles, hashed."""
+
+    @arrow_udf("array<long>")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_set(text.as_py(), shingle_words).view(np.int64) for text in texts], pa.list_(pa.int64()))
+
+    return of(text)
+
+
 def _similar(a: Column, b: Column, shingle_words: int, similarity: int) -> Column:
     """Whether the whole shingle sets of two texts are similar enough."""
 
@@ -156,61 +194,70 @@ class _Comparison:
         self.docs, self.nodes, self.shingle_words, self.similarity = docs, nodes, shingle_words, similarity
 
     def promising(self, pairs: DataFrame) -> DataFrame:
-        """The distinct `pairs` of nodes a and b that sizes and sketches don't rule out."""
-        about = [self.nodes.select(F.col("node").alias(side), F.struct("n_shingles", "sketch").alias(f"of_{side}")) for side in "ab"]
-        sized = pairs.distinct().join(about[0], "a").join(about[1], "b")
-        sizes = [F.col(f"of_{side}.n_shingles") for side in "ab"]
-        near = sized.where(100 * F.least(*sizes) >= self.similarity * F.greatest(*sizes))
+        """The distinct `pairs` of nodes a and b that sizes, parities and sketches don't rule out."""
+        about = [self.nodes.select(F.col("node").alias(side), F.struct("n_shingles", "parities", "sketch").alias(f"of_{side}")) for side in "ab"]
+        known = pairs.distinct().join(about[0], "a").join(about[1], "b")
+        near = known.where(_may_be_similar("of_a", "of_b", self.similarity))
         # Similar sets agree on most minhashes; half of what is expected leaves out one pair in 10^8.
         agreeing = _agreeing(F.col("of_a.sketch"), F.col("of_b.sketch"))
         return near.where(200 * agreeing >= self.similarity * F.length("of_a.sketch")).select(pairs.columns)
 
+    def texts(self, nodes: DataFrame) -> DataFrame:
+        """(node, text) of each of the distinct `nodes`."""
+        wanted = storage.stored(nodes.join(self.nodes.select("node", "id", "text_hash"), "node"), "near_copy_rows")
+        few = wanted.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+        same = self.docs["id"].eqNullSafe(wanted["id"]) & (self.docs["text_hash"] == wanted["text_hash"])
+        return self.docs.join(F.broadcast(wanted) if few else wanted, same).groupBy("node").agg(F.first("text").alias("text"))
+
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose whole sets are similar."""
         pairs = storage.stored(pairs, "near_copy_candidates")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(self.nodes.select("node", "id", "text_hash"), "node")
-        wanted = storage.stored(wanted, "near_copy_rows")
-        few = wanted.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-        same = self.docs["id"].eqNullSafe(wanted["id"]) & (self.docs["text_hash"] == wanted["text_hash"])
-        texts = self.docs.join(F.broadcast(wanted) if few else wanted, same).groupBy("node").agg(F.first("text").alias("text"))
+        texts = self.texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         a, b = (texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
         read = pairs.join(b, "b").join(a, "a")
         similar = _similar(F.col("text_a"), F.col("text_b"), self.shingle_words, self.similarity)
         return storage.stored(read.where(similar).select("a", "b"), "near_copy_links")
 
+    def rarest_shingles(self, rooted: DataFrame) -> DataFrame:
+        """(shingle, root, of): the rarest shingles of each node of `rooted` (node, root), one of which it shares with any similar node.
+
+        `of` has the node, its size and parities, and in `rest` how many of its
+        shingles some other node holds and are not rarer than this one.
+        """
+        shingles = self.texts(rooted.select("node")).select("node", F.explode(_shingles(F.col("text"), self.shingle_words)).alias("shingle"))
+        shingles = storage.stored(shingles, "open_shingles")
+        held = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "shingle")
+        ordered = held.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("held"))
+        known = ordered.join(rooted, "node").join(self.nodes.select("node", "n_shingles", "parities"), "node")
+        rows = known.select("*", F.posexplode("held").alias("place", "one")).withColumn("rest", F.size("held") - F.col("place"))
+        # If this is the rarest one that two sets share, they share no more than the rest.
+        rows = rows.where(100 * F.col("rest").cast("long") >= self.similarity * F.col("n_shingles").cast("long"))
+        return rows.select("one.shingle", "root", F.struct("node", "n_shingles", "parities", "rest").alias("of"))
+
+    def apart(self, rooted: DataFrame) -> DataFrame:
+        """The distinct pairs (a, b) of nodes with different roots that may be similar."""
+        rare = storage.stored(self.rarest_shingles(rooted), "rarest_shingles")
+        groups = rare.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle")
+        largest = groups.agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("groups")).where("groups > 1")
+        largest = largest.select("shingle", F.col("most.root").alias("largest"))
+        seekers = rare.join(largest, "shingle").where("root <> largest").select("shingle", "largest", F.col("root").alias("own"), F.col("of").alias("seeker"))
+        once = (F.col("root") == F.col("largest")) | (F.col("seeker.node") < F.col("of.node"))
+        shared = F.least("seeker.rest", "of.rest").cast("long")
+        enough = (100 + self.similarity) * shared >= self.similarity * (F.col("seeker.n_shingles").cast("long") + F.col("of.n_shingles"))
+        near = (F.col("root") != F.col("own")) & once & enough & _may_be_similar("seeker", "of", self.similarity)
+        found = seekers.join(rare, "shingle").where(near)
+        return found.select(F.least("seeker.node", "of.node").alias("a"), F.greatest("seeker.node", "of.node").alias("b")).distinct()
+
 
 def _node_groups(comparison: _Comparison, keyed: DataFrame) -> DataFrame:
     """(node, root) of all nodes linked to a smaller one, from the rows (key, node) of keys that several nodes share."""
     first = keyed.groupBy("key").agg(F.min("node").alias("a"))
-    pairs = comparison.promising(keyed.join(first, "key").where("a < node").select("a", F.col("node").alias("b")))
-    links = comparison.links(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
-    leaders = 1
-    while True:
-        groups = smallest_connected(links)
-        rooted = keyed.select("key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-        several = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-        keyed = storage.stored(rooted.join(several, "key", "left_semi"), "open_keys")
-        if keyed.isEmpty():
-            return groups
-        place = F.pmod(F.xxhash64("node", F.lit(leaders)), F.lit(leaders))
-        chosen = keyed.groupBy("key", F.col("root").alias("leader_root"), place.alias("place")).agg(F.min("node").alias("leader"))
-        chosen = storage.stored(chosen.drop("place"), "leaders")
-        apart = keyed.join(chosen, "key").where("root <> leader_root")
-        ends = F.struct("node", "root"), F.struct(F.col("leader").alias("node"), F.col("leader_root").alias("root"))
-        pairs = apart.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
-        pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b"))
-        pairs = storage.stored(comparison.promising(pairs), "promising_pairs")
-        # One pair of each two groups joins most that belong together; what is still apart then is compared in full.
-        one = pairs.groupBy("root_a", "root_b").agg(F.min(F.struct("a", "b")).alias("first")).select("first.*")
-        links = links.union(comparison.links(one))
-        joined = smallest_connected(links)
-        root_a, root_b = (joined.select(F.col("node").alias(f"root_{side}"), F.col("root").alias(f"now_{side}")) for side in "ab")
-        now = pairs.join(root_a, "root_a", "left").join(root_b, "root_b", "left")
-        still = now.where(F.coalesce("now_a", "root_a") != F.coalesce("now_b", "root_b")).select("a", "b").join(one, ["a", "b"], "left_anti")
-        links = links.union(comparison.links(still))
-        done = chosen.select("key", F.col("leader").alias("node"))
-        keyed = keyed.join(done, ["key", "node"], "left_anti")
-        leaders *= MORE_LEADERS
+    pairs = keyed.join(first, "key").where("a < node").select("a", F.col("node").alias("b"))
+    links = comparison.links(comparison.promising(pairs))
+    rooted = keyed.select("key", "node").join(smallest_connected(links), "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    several = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    still_open = storage.stored(rooted.join(several, "key", "left_semi").select("node", "root").distinct(), "open_nodes")
+    return smallest_connected(links.union(comparison.links(comparison.apart(still_open))))
 
 
 def near_copy_groups(
@@ -231,7 +278,7 @@ def near_copy_groups(
     rows = read.select("id", "text_hash", signature(F.col("text"), shingle_words, halves).alias("s")).select("id", "text_hash", "s.*")
     rows = storage.stored(rows, "shingle_signatures")
 
-    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash", "n_shingles", "sketch", "left", "right")).alias("first")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash", "n_shingles", "parities", "sketch", "left", "right")).alias("first")
     nodes = rows.where("n_shingles > 0").groupBy("digest").agg(first).select(F.monotonically_increasing_id().alias("node"), "digest", "first.*")
     nodes = storage.stored(nodes, "shingle_sets")  # node numbers hold only once they are written
 
