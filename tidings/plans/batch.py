prefix_terms: clean posts once when the index is built

Symptom: Building the search index used far more CPU than its steps need.
Evidence: Two stages of 48 and 47 task seconds did the same work: Spark runs everything before a range partitioning twice, first to find the ranges, so every post was parsed, cleaned and split into words twice.
Fix: Store the search tokens first, as searches without an index do, and list and sort the terms from there.
Effect: at 1 GB of input CPU 1941 -> 1408 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.42 GB, longest task 62 -> 48 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 9890 -> 7237 s, shuffle 11.06 -> 11.03 GB, spill 0.09 -> 0.09 GB, read 7.09 -> 8.93 GB, longest task 83 -> 105 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1860 -> 1542 s, shuffle 1.82 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.42 GB, longest task 57 -> 54 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -197,9 +197,10 @@ def search_tokens(spark: SparkSession, base: str) -> DataFrame:
 def store_search_index(spark: SparkSession, base: str, path: str) -> DataFrame:
     """Write the prefix term table to `path`, partitioned by field and sorted by term, for searches to read.
 
-    A search then reads the row groups that can hold its terms.
+    A search then reads the row groups that can hold its terms.  Tokens are
+    stored first, as Spark works the rows out twice to find the ranges.
     """
-    terms = S.prefix_terms(search_tokens(spark, base)).repartitionByRange("field", "term").sortWithinPartitions("field", "term")
+    terms = _terms(spark, base, None).repartitionByRange("field", "term").sortWithinPartitions("field", "term")
     return ST.write_and_read(terms, path, ["field"]).select("msg_id", "field", "term")
 
 
